@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,15 +21,19 @@ _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
+# Kinds of a statistic value, as small integer codes.
+NULL_KIND, TEXT_KIND, NUMBER_KIND, OTHER_KIND = 0, 1, 2, 3
+
+
 def variant_kind(value: Column) -> Column:
-    """'null', 'text', 'number' or 'other' for a VARIANT statistic value."""
+    """Kind code of a VARIANT statistic value: NULL, text, number or other."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit("null"))
-        .when(kind == "STRING", F.lit("text"))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"), F.lit("number"))
-        .when(kind.startswith("DECIMAL"), F.lit("number"))
-        .otherwise(F.lit("other"))
+        F.when(value.isNull() | F.is_variant_null(value), F.lit(NULL_KIND))
+        .when(kind == "STRING", F.lit(TEXT_KIND))
+        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
+              F.lit(NUMBER_KIND))
+        .otherwise(F.lit(OTHER_KIND))
     )
 
 
@@ -40,27 +44,48 @@ def variant_text(value: Column) -> Column:
     ).otherwise(F.when(~F.is_variant_null(value), F.to_json(value)))
 
 
-def cleaned_value(value: Column) -> tuple[Column, Column, Column]:
-    """Clean one statistic value.
+def clean_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cleans VARIANT statistic values, one narrow projection per step.
 
-    Returns ``(kind, text, number)`` after cleaning: ``kind`` is 'null',
-    'text', 'number' or 'other'; ``text`` holds the text of a 'text' or
-    'other' value; ``number`` the exact value of a 'number'. Text ending in
-    '%' loses every '%' and becomes a number when what remains reads as a
-    decimal, else the cleaned value is NULL.
+    For each column ``c`` adds ``c__kind`` (kind code after cleaning),
+    ``c__text`` (text of a text or other value) and ``c__number`` (exact
+    value of a number). Text ending in '%' loses every '%' and becomes a
+    number when what remains reads as a decimal (end spaces allowed), else
+    its cleaned value is NULL; other values pass through. Each step refers
+    to the previous step's columns by name, so expressions stay linear in
+    size instead of nesting one step inside the next.
     """
-    raw_kind = variant_kind(value)
-    raw_text = F.try_variant_get(value, "$", "string")
-    is_percent = (raw_kind == "text") & raw_text.endswith("%")
-    percent = F.trim(F.replace(raw_text, F.lit("%"), F.lit(""))).try_cast(_WORK_DECIMAL)
-    raw_number = F.try_variant_get(value, "$", _WORK_DECIMAL)
-    kind = (
-        F.when(is_percent, F.when(percent.isNotNull(), F.lit("number")).otherwise(F.lit("null")))
-        .otherwise(raw_kind)
-    )
-    number = F.when(is_percent, percent).when(raw_kind == "number", raw_number)
-    text = F.when(raw_kind == "text", raw_text).when(raw_kind == "other", F.to_json(value))
-    return kind, F.when(kind.isin("text", "other"), text), number
+    # Reading a VARIANT as text is costly, so each value is read only in the
+    # form its kind calls for: strings through variant_get, numbers through
+    # their JSON text.
+    step1 = df.select("*", *[variant_kind(F.col(c)).alias(f"{c}__raw_kind") for c in columns])
+    step2 = step1.select("*", *[x for c in columns for x in (
+        F.when(F.col(f"{c}__raw_kind") == TEXT_KIND, F.try_variant_get(F.col(c), "$", "string"))
+        .alias(f"{c}__raw_text"),
+        F.when(F.col(f"{c}__raw_kind") == NUMBER_KIND, F.to_json(F.col(c)).try_cast(_WORK_DECIMAL))
+        .alias(f"{c}__raw_number"),
+    )])
+    step3 = step2.select("*", *[
+        F.coalesce(F.col(f"{c}__raw_text").endswith("%"), F.lit(False)).alias(f"{c}__percent") for c in columns
+    ])
+    step4 = step3.select("*", *[
+        F.when(F.col(f"{c}__percent"),
+               F.trim(F.replace(F.col(f"{c}__raw_text"), F.lit("%"), F.lit(""))).try_cast(_WORK_DECIMAL))
+        .alias(f"{c}__percent_number")
+        for c in columns
+    ])
+    step5 = step4.select("*", *[x for c in columns for x in (
+        F.when(F.col(f"{c}__percent"),
+               F.when(F.col(f"{c}__percent_number").isNotNull(), F.lit(NUMBER_KIND)).otherwise(F.lit(NULL_KIND)))
+        .otherwise(F.col(f"{c}__raw_kind")).alias(f"{c}__kind"),
+        F.when(F.col(f"{c}__percent"), F.col(f"{c}__percent_number"))
+        .otherwise(F.col(f"{c}__raw_number")).alias(f"{c}__number"),
+        F.when(F.col(f"{c}__percent"), F.lit(None).cast("string"))
+        .when(F.col(f"{c}__raw_kind") == TEXT_KIND, F.col(f"{c}__raw_text"))
+        .when(F.col(f"{c}__raw_kind") == OTHER_KIND, F.to_json(F.col(c))).alias(f"{c}__text"),
+    )])
+    helpers = [f"{c}__{h}" for c in columns for h in ("raw_kind", "raw_text", "raw_number", "percent", "percent_number")]
+    return step5.drop(*helpers)
 
 
 def convert_cleaned(kind: Column, text: Column, number: Column, dtype: T.DataType) -> Column:
@@ -68,7 +93,7 @@ def convert_cleaned(kind: Column, text: Column, number: Column, dtype: T.DataTyp
 
     Numbers convert, fractions rounding half to even into INT and half away
     from zero into DECIMAL; text converts only as a plain integer (INT) or
-    decimal (DECIMAL) literal; out-of-range values fail.
+    decimal (DECIMAL) literal, end spaces allowed; out-of-range values fail.
     """
     if isinstance(dtype, T.IntegerType):
         from_number = F.bround(number, 0).try_cast(T.IntegerType())
@@ -78,7 +103,7 @@ def convert_cleaned(kind: Column, text: Column, number: Column, dtype: T.DataTyp
         from_text = F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast(_WORK_DECIMAL).try_cast(dtype))
     else:
         raise TypeError(f"no conversion to {dtype}")
-    return F.when(kind == "number", from_number).when(kind == "text", from_text)
+    return F.when(kind == NUMBER_KIND, from_number).when(kind == TEXT_KIND, from_text)
 
 
 def plain_decimal_text(number: Column) -> Column:

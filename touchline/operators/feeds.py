@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from touchline import schema
 from touchline.functions.values import (
-    cleaned_value,
+    NULL_KIND,
+    TEXT_KIND,
+    clean_values,
     convert_cleaned,
     parse_kickoff,
     plain_decimal_text,
@@ -26,46 +28,53 @@ _CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 
 
+# Bodies are exploded with the outer generator and filtered afterwards: for
+# a plain explode the optimizer infers a size filter on the array and copies
+# the whole JSON parse into it, parsing every body twice.
+
+
 def _parse_body(body: Column, body_schema: str) -> Column:
     return F.from_json(body, f"{body_schema}, {_CORRUPT} STRING", _PARSE_OPTIONS)
 
 
 def _classified(calls: DataFrame, body_schema: str) -> DataFrame:
-    """Adds ``parsed``, ``ok`` and ``error_code`` to each landed call.
+    """Adds ``ok``, ``error_code`` and ``response`` (NULL unless ok) to each call.
 
     A call is ok when its status is 200 and its body is a JSON object. The
-    body is parsed once; only bodies the typed parse flags (cut off, or valid
-    JSON with an unexpected member type) are checked again for being a JSON
-    object at all.
+    body is parsed once, in a projection of its own that later steps refer
+    to by name (no filter sits above it, so nothing copies the parse into a
+    pushed-down predicate). Only bodies the typed parse flags (cut off, or
+    valid JSON with an unexpected member type) are checked again for being
+    a JSON object.
     """
-    parsed = _parse_body(F.col("body"), body_schema)
+    status = F.col("http_status")
+    with_parse = calls.select("*", F.when(status == 200, _parse_body(F.col("body"), body_schema)).alias("_parsed"))
+    parsed = F.col("_parsed")
     is_object = (
-        F.when(F.col("body").isNull(), F.lit(False))
-        .when(F.col("parsed").isNull(), F.lit(False))
-        .when(F.col(f"parsed.{_CORRUPT}").isNull(), F.lit(True))
+        F.when(parsed.isNull(), F.lit(False))
+        .when(parsed[_CORRUPT].isNull(), F.lit(True))
         .otherwise(F.json_object_keys("body").isNotNull())
     )
-    status = F.col("http_status")
-    return (
-        calls.withColumn("parsed", F.when(status == 200, parsed))
-        .withColumn("ok", F.coalesce((status == 200) & is_object, F.lit(False)))
-        .withColumn(
-            "error_code",
-            F.when(F.col("ok"), F.lit(None).cast("string"))
-            .when(status == 429, F.lit(schema.QUOTA_EXCEEDED))
-            .when(status.isNull() | (status == 200), F.lit(schema.ATTEMPTS_EXHAUSTED))
-            .otherwise(status.cast("string")),
-        )
+    ok = F.coalesce((status == 200) & F.col("body").isNotNull() & is_object, F.lit(False))
+    error_code = (
+        F.when(F.col("ok"), F.lit(None).cast("string"))
+        .when(status == 429, F.lit(schema.QUOTA_EXCEEDED))
+        .when(status.isNull() | (status == 200), F.lit(schema.ATTEMPTS_EXHAUSTED))
+        .otherwise(status.cast("string"))
+    )
+    return with_parse.select("*", ok.alias("ok")).select(
+        *calls.columns, "ok", error_code.alias("error_code"),
+        F.when(F.col("ok"), parsed["response"]).alias("response"),
     )
 
 
 def classify_fixture_calls(fixture_calls: DataFrame) -> DataFrame:
-    """Landed fixtures calls with ``parsed`` body, ``ok`` and ``error_code``."""
+    """Landed fixtures calls with ``ok``, ``error_code`` and parsed ``response``."""
     return _classified(fixture_calls, schema.FIXTURES_BODY)
 
 
 def classify_stat_calls(stat_calls: DataFrame) -> DataFrame:
-    """Landed statistics calls with ``parsed`` body, ``ok`` and ``error_code``."""
+    """Landed statistics calls with ``ok``, ``error_code`` and parsed ``response``."""
     return _classified(stat_calls, schema.STATS_BODY)
 
 
@@ -112,8 +121,8 @@ def fixture_listings(fixture_calls: DataFrame, keep: list[str] | None = None) ->
     extra = [F.col(c) for c in (keep or [])]
     exploded = (
         classify_fixture_calls(fixture_calls)
-        .where("ok")
-        .select("call_id", *extra, F.posexplode("parsed.response").alias("position", "f"))
+        .select("call_id", *extra, F.posexplode_outer("response").alias("position", "f"))
+        .where(F.col("position").isNotNull())
     )
     return exploded.select(
         "call_id",
@@ -177,8 +186,8 @@ def stat_elements(stat_calls: DataFrame, keep: list[str] | None = None) -> DataF
     extra = [F.col(c) for c in (keep or [])]
     exploded = (
         classify_stat_calls(stat_calls)
-        .where("ok")
-        .select("call_id", "match_id", *extra, F.posexplode("parsed.response").alias("position", "e"))
+        .select("call_id", "match_id", *extra, F.posexplode_outer("response").alias("position", "e"))
+        .where(F.col("position").isNotNull())
     )
     return exploded.select(
         "call_id",
@@ -191,21 +200,22 @@ def stat_elements(stat_calls: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-def typed_metrics(values: dict[str, Column]) -> tuple[list[Column], Column]:
-    """Clean and convert one VARIANT value per metric.
+def typed_metrics(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Cleans and converts the twelve VARIANT metric columns of ``df``.
 
-    Returns the twelve typed metric columns, in column order, and the
-    ``unconvertible`` list: metrics whose cleaned value is non-NULL yet does
-    not convert to the column type.
+    Returns ``keep``, the twelve typed metrics in column order and
+    ``unconvertible``: the metrics whose cleaned value is non-NULL yet does
+    not convert to the column type (those are NULL).
     """
-    typed, failed = [], []
-    for _, name, dtype in schema.STAT_METRICS:
-        kind, text, number = cleaned_value(values[name])
-        converted = convert_cleaned(kind, text, number, dtype)
-        typed.append(converted.alias(name))
-        failed.append(F.when((kind != "null") & converted.isNull(), F.lit(name)))
-    unconvertible = F.filter(F.array(*failed), lambda m: m.isNotNull()).alias("unconvertible")
-    return typed, unconvertible
+    cleaned = clean_values(df, schema.METRIC_COLUMNS)
+    typed = cleaned.select(*keep, *[x for _, name, dtype in schema.STAT_METRICS for x in (
+        convert_cleaned(F.col(f"{name}__kind"), F.col(f"{name}__text"), F.col(f"{name}__number"), dtype)
+        .alias(name),
+        (F.col(f"{name}__kind") != NULL_KIND).alias(f"{name}__present"),
+    )])
+    failed = [F.when(F.col(f"{name}__present") & F.col(name).isNull(), F.lit(name)) for name in schema.METRIC_COLUMNS]
+    return typed.select(*keep, *schema.METRIC_COLUMNS,
+                        F.filter(F.array(*failed), lambda m: m.isNotNull()).alias("unconvertible"))
 
 
 def stats_feed(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -223,9 +233,8 @@ def stats_feed(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFram
         *[_last_entry(F.col("statistics"), label)["value"].alias(name)
           for label, name, _ in schema.STAT_METRICS],
     )
-    typed, unconvertible = typed_metrics({name: F.col(name) for name in schema.METRIC_COLUMNS})
-    return picked.select("call_id", "position", "match_id", "team_id", "team_name",
-                         *typed, unconvertible, *(keep or []))
+    keys = ["call_id", "position", "match_id", "team_id", "team_name", *(keep or [])]
+    return typed_metrics(picked, keys).select(*STAT_COLUMNS, *(keep or []))
 
 
 def stat_entries(stat_calls: DataFrame) -> DataFrame:
@@ -233,38 +242,36 @@ def stat_entries(stat_calls: DataFrame) -> DataFrame:
 
     One row per entry whose label is one of the twelve kept labels; ``wins``
     is true for the last entry of its label within the team element, the one
-    the typed row uses.
+    the typed row uses. ``cleaned`` prints a cleaned percentage plainly
+    (58, 57.5); other values equal ``raw``.
     """
     labels = F.create_map(*[x for label, name, _ in schema.STAT_METRICS for x in (F.lit(label), F.lit(name))])
     elements = stat_elements(stat_calls).dropDuplicates(["call_id", "position"])
-    entries = elements.select(
-        "call_id", "position", "statistics",
-        F.posexplode("statistics").alias("entry", "s"),
-    ).where(F.col("s.type").isin([label for label, _, _ in schema.STAT_METRICS]))
-    kind, text, number = cleaned_value(F.col("s.value"))
     types = F.transform("statistics", lambda s: s["type"])
-    last_index = F.size("statistics") - F.array_position(F.reverse(types), F.col("s.type"))
-    raw = variant_text(F.col("s.value"))
-    cleaned = (
-        F.when(F.col("s.value").isNull() | F.is_variant_null(F.col("s.value")), F.lit(None))
-        .when(F.col("raw_kind_text") & F.col("raw").endswith("%"),
-              F.when(kind == "number", plain_decimal_text(number)))
-        .otherwise(F.col("raw"))
-    )
-    return (
-        entries.withColumn("raw", raw)
-        .withColumn("raw_kind_text", F.schema_of_variant(F.col("s.value")) == "STRING")
+    entries = (
+        elements.select("call_id", "position", "statistics", F.posexplode("statistics").alias("entry", "s"))
+        .where(F.col("s.type").isin([label for label, _, _ in schema.STAT_METRICS]))
         .select(
-            "call_id",
-            "position",
-            F.col("entry").cast("int").alias("entry"),
-            F.col("s.type").alias("label"),
-            F.element_at(labels, F.col("s.type")).alias("metric"),
-            "raw",
-            cleaned.cast("string").alias("cleaned"),
-            (F.col("entry") == last_index).alias("wins"),
+            "call_id", "position", F.col("entry").cast("int").alias("entry"),
+            F.col("s.type").alias("label"), F.col("s.value").alias("v"),
+            (F.size("statistics") - F.array_position(F.reverse(types), F.col("s.type"))).alias("last_index"),
         )
     )
+    cleaned = clean_values(entries, ["v"])
+    raw = variant_text(F.col("v"))
+    percent_text = F.try_variant_get(F.col("v"), "$", "string").endswith("%") & (F.col("v__kind") != TEXT_KIND)
+    cleaned_text = (
+        F.when(F.col("v__kind") == NULL_KIND, F.lit(None).cast("string"))
+        .when(percent_text & (F.schema_of_variant(F.col("v")) == "STRING"), plain_decimal_text(F.col("v__number")))
+        .otherwise(raw)
+    )
+    return cleaned.select(
+        "call_id", "position", "entry", "label",
+        F.element_at(labels, F.col("label")).alias("metric"),
+        raw.alias("raw"),
+        cleaned_text.alias("cleaned"),
+        (F.col("entry") == F.col("last_index")).alias("wins"),
+    )
 
 
 def empty_stat_results(stat_calls: DataFrame) -> DataFrame:
@@ -278,7 +285,7 @@ def empty_stat_results(stat_calls: DataFrame) -> DataFrame:
         classify_stat_calls(stat_calls.select("call_id", "match_id", "requested_at", "http_status", "body"))
         .where(F.col("ok") & F.col("match_id").isNotNull())
         .select("call_id", "match_id", "requested_at",
-                (F.coalesce(F.size("parsed.response"), F.lit(-1)) > 0).alias("has_rows"))
+                (F.coalesce(F.size("response"), F.lit(-1)) > 0).alias("has_rows"))
     )
     return (
         calls.groupBy("match_id")
