@@ -237,6 +237,27 @@ def stats_feed(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFram
     return typed_metrics(picked, keys).select(*STAT_COLUMNS, *(keep or []))
 
 
+def cleaned_stat_records(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Team elements of ok statistics calls with cleaned VARIANT metric values.
+
+    The shape the statistics hand-off carries: a percentage becomes a
+    number (or NULL when it does not read as one), other values pass
+    through unchanged, so conversion and its failures happen at load time.
+    """
+    elements = stat_elements(stat_calls, keep).dropDuplicates(["call_id", "position"])
+    keys = ["call_id", "position", "match_id", "team_id", "team_name", *(keep or [])]
+    picked = elements.select(*keys, *[_last_entry(F.col("statistics"), label)["value"].alias(name)
+                                      for label, name, _ in schema.STAT_METRICS])
+    cleaned = clean_values(picked, schema.METRIC_COLUMNS)
+    return cleaned.select(*keys, *[
+        F.when(F.col(f"{name}__kind") == NULL_KIND, F.lit(None).cast("variant"))
+        .when((F.schema_of_variant(F.col(name)) == "STRING") & (F.col(f"{name}__kind") != TEXT_KIND),
+              F.try_parse_json(plain_decimal_text(F.col(f"{name}__number"))))
+        .otherwise(F.col(name)).alias(name)
+        for name in schema.METRIC_COLUMNS
+    ])
+
+
 def stat_entries(stat_calls: DataFrame) -> DataFrame:
     """Audit of kept statistics entries: raw value, cleaned value, and winner.
 
