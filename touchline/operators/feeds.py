@@ -37,7 +37,7 @@ def _parse_body(body: Column, body_schema: str) -> Column:
     return F.from_json(body, f"{body_schema}, {_CORRUPT} STRING", _PARSE_OPTIONS)
 
 
-def _classified(calls: DataFrame, body_schema: str) -> DataFrame:
+def _classified(calls: DataFrame, body_schema: str | None) -> DataFrame:
     """Adds ``ok``, ``error_code`` and ``response`` (NULL unless ok) to each call.
 
     A call is ok when its status is 200 and its body is a JSON object. The
@@ -48,7 +48,9 @@ def _classified(calls: DataFrame, body_schema: str) -> DataFrame:
     a JSON object.
     """
     status = F.col("http_status")
-    with_parse = calls.select("*", F.when(status == 200, _parse_body(F.col("body"), body_schema)).alias("_parsed"))
+    # Without a body schema the parse names no member, so nothing is built.
+    parse_schema = body_schema or "_no_member STRING"
+    with_parse = calls.select("*", F.when(status == 200, _parse_body(F.col("body"), parse_schema)).alias("_parsed"))
     parsed = F.col("_parsed")
     is_object = (
         F.when(parsed.isNull(), F.lit(False))
@@ -62,10 +64,9 @@ def _classified(calls: DataFrame, body_schema: str) -> DataFrame:
         .when(status.isNull() | (status == 200), F.lit(schema.ATTEMPTS_EXHAUSTED))
         .otherwise(status.cast("string"))
     )
-    return with_parse.select("*", ok.alias("ok")).select(
-        *calls.columns, "ok", error_code.alias("error_code"),
-        F.when(F.col("ok"), parsed["response"]).alias("response"),
-    )
+    response = [F.when(F.col("ok"), parsed["response"]).alias("response")] if body_schema else []
+    return with_parse.select("*", ok.alias("ok")).select(*calls.columns, "ok", error_code.alias("error_code"),
+                                                          *response)
 
 
 def classify_fixture_calls(fixture_calls: DataFrame) -> DataFrame:
@@ -78,6 +79,11 @@ def classify_stat_calls(stat_calls: DataFrame) -> DataFrame:
     return _classified(stat_calls, schema.STATS_BODY)
 
 
+def classify_calls(calls: DataFrame) -> DataFrame:
+    """Landed calls of either endpoint with ``ok`` and ``error_code`` only."""
+    return _classified(calls, None)
+
+
 def call_outcomes(fixture_calls: DataFrame, stat_calls: DataFrame) -> DataFrame:
     """One row per distinct call: endpoint, status, ok flag and error code.
 
@@ -87,10 +93,8 @@ def call_outcomes(fixture_calls: DataFrame, stat_calls: DataFrame) -> DataFrame:
     other status is its own code as text.
     """
     def outcome(calls: DataFrame, endpoint: str) -> DataFrame:
-        # The classification needs only whether the body is a JSON object:
-        # the schema names no member, so every member is skipped unbuilt.
         return (
-            _classified(calls.select("call_id", "http_status", "body"), "_no_member STRING")
+            classify_calls(calls.select("call_id", "http_status", "body"))
             .select("call_id", F.lit(endpoint).alias("endpoint"), "http_status", "ok", "error_code")
         )
 

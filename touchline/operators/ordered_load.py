@@ -25,6 +25,7 @@ struct of both).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ from pyspark.sql import functions as F
 from touchline import schema
 from touchline.operators.candidates import NEW_MATCH_COLUMNS, NEW_STATS_COLUMNS
 
+_log = logging.getLogger(__name__)
+
 VIOLATION_COLUMNS = ["unit", "call_id", "position", "table_name", "rule", "column_name",
                      "team_id", "match_id", "missing_value"]
 
@@ -265,21 +268,23 @@ def ordered_load(inp: LoadInput, keep: Callable[[DataFrame], DataFrame]) -> Load
     steps = 0
     while True:
         steps += 1
-        violations, _ = _violations(st, guess.where("accepted").select("unit"))
+        violations, new = _violations(st, guess.where("accepted").select("unit"))
+        violations = keep(violations.select(*VIOLATION_COLUMNS))
         bad = violations.select("unit").distinct().withColumn("_bad", F.lit(True))
         nxt = keep(st.units.join(bad, "unit", "left").select("unit", F.col("_bad").isNull().alias("accepted")))
         changed = nxt.join(guess.withColumnRenamed("accepted", "_before"), "unit") \
             .where(F.col("accepted") != F.col("_before")).limit(1).count()
-        guess = nxt
+        _log.info("ordered load step %d: %s", steps, "stable" if changed == 0 else "changed")
         if changed == 0:
             break
-    violations, new = _violations(st, guess.where("accepted").select("unit"))
+        guess = nxt
+    # The last step ran on the fixed point, so its violations and new rows are final.
     accepted_units = guess.where("accepted").select("unit")
     return LoadOutcome(
         accepted=guess,
-        teams_added=new["teams"].join(accepted_units, "unit", "left_semi").select("unit", "team_id", "team_name"),
-        matches_added=new["matches"].join(accepted_units, "unit", "left_semi").select("unit", *NEW_MATCH_COLUMNS),
-        stats_added=new["stats"].join(accepted_units, "unit", "left_semi").select("unit", *NEW_STATS_COLUMNS),
-        violations=violations.select(*VIOLATION_COLUMNS),
+        teams_added=keep(new["teams"].join(accepted_units, "unit", "left_semi").select("unit", "team_id", "team_name")),
+        matches_added=keep(new["matches"].join(accepted_units, "unit", "left_semi").select("unit", *NEW_MATCH_COLUMNS)),
+        stats_added=keep(new["stats"].join(accepted_units, "unit", "left_semi").select("unit", *NEW_STATS_COLUMNS)),
+        violations=violations,
         steps=steps,
     )

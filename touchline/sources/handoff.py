@@ -92,7 +92,6 @@ def write_stats_handoff(records: DataFrame, path: str, partition_by: list[str] |
                 F.transform("_teams", lambda x: x["t"]),
             ), {"ignoreNullFields": "false"}).alias("value"),
         )
-        .orderBy(*(partition_by or []), "match_id")
         .select(*(partition_by or []), "value")
     )
     writer = per_match.write.mode("overwrite").option("encoding", "UTF-8")
