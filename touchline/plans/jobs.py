@@ -184,7 +184,7 @@ def _built_mart(spark: SparkSession, source_dir: str, name: str, mart_dir: str |
                 draw_label: str) -> DataFrame:
     models = _models(spark, source_dir, draw_label)
     publish_staging_views(models)
-    written = materialize_marts(spark, models, mart_dir or new_work_dir(spark, "marts"))
+    written = materialize_marts(spark, models, mart_dir or new_work_dir(spark, "marts"), (name,))
     return getattr(written, name)
 
 

@@ -67,13 +67,12 @@ def write_mart(df: DataFrame, mart_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_marts(spark: SparkSession, models: Models, mart_dir: str) -> Models:
-    """Writes the three marts and returns models whose marts read the written data.
-
-    Match details reads the results mart's rows through the same plan, so
-    both are written from one consistent view of the tables.
-    """
-    written = {name: write_mart(getattr(models, name), mart_dir, name) for name in MART_NAMES}
+def materialize_marts(spark: SparkSession, models: Models, mart_dir: str,
+                      names: tuple[str, ...] = MART_NAMES) -> Models:
+    """Writes the named marts (by default all three) and returns models whose
+    written marts read the stored data."""
+    written = {name: write_mart(getattr(models, name), mart_dir, name) if name in names else getattr(models, name)
+               for name in MART_NAMES}
     return Models(
         staged_teams=models.staged_teams,
         staged_matches=models.staged_matches,
