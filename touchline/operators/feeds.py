@@ -113,20 +113,24 @@ FIXTURE_COLUMNS = [
 ]
 
 
-def fixture_listings(fixture_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def fixture_listings(fixture_calls: DataFrame, keep: list[str] | None = None,
+                     with_empty_calls: bool = False) -> DataFrame:
     """One row per element of ``response`` of each ok fixtures call.
 
     Carries the 0-based ``position`` in the list, the raw ``date`` text, the
     parsed zoneless ``kickoff`` and the flattened fixture fields; a missing
     branch or an explicit JSON null gives NULL. ``keep`` names request
     columns (such as ``landed_at``) to carry along. Calls landed twice give
-    their rows twice; :func:`fixture_feed` removes the copies.
+    their rows twice; :func:`fixture_feed` removes the copies. With
+    ``with_empty_calls`` an ok call listing nothing still gives one row,
+    with a NULL ``position``, so that one parse serves both the calls and
+    their listings.
     """
     extra = [F.col(c) for c in (keep or [])]
     exploded = (
         classify_fixture_calls(fixture_calls)
-        .select("call_id", *extra, F.posexplode_outer("response").alias("position", "f"))
-        .where(F.col("position").isNotNull())
+        .select("call_id", "ok", *extra, F.posexplode_outer("response").alias("position", "f"))
+        .where(F.col("position").isNotNull() | (F.col("ok") & F.lit(with_empty_calls)))
     )
     return exploded.select(
         "call_id",
@@ -180,18 +184,20 @@ STAT_COLUMNS = ["call_id", "position", "match_id", "team_id", "team_name",
                 *schema.METRIC_COLUMNS, "unconvertible"]
 
 
-def stat_elements(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def stat_elements(stat_calls: DataFrame, keep: list[str] | None = None,
+                  with_empty_calls: bool = False) -> DataFrame:
     """One row per team element of each ok statistics call (copies kept).
 
     ``match_id`` comes from the request row, not the body. Columns:
     ``call_id``, the ``keep`` columns, ``position``, ``match_id``,
     ``team_id``, ``team_name`` and ``statistics`` (the raw entry list).
+    ``with_empty_calls`` works as in :func:`fixture_listings`.
     """
     extra = [F.col(c) for c in (keep or [])]
     exploded = (
         classify_stat_calls(stat_calls)
-        .select("call_id", "match_id", *extra, F.posexplode_outer("response").alias("position", "e"))
-        .where(F.col("position").isNotNull())
+        .select("call_id", "ok", "match_id", *extra, F.posexplode_outer("response").alias("position", "e"))
+        .where(F.col("position").isNotNull() | (F.col("ok") & F.lit(with_empty_calls)))
     )
     return exploded.select(
         "call_id",
@@ -222,14 +228,10 @@ def typed_metrics(df: DataFrame, keep: list[str]) -> DataFrame:
                         F.filter(F.array(*failed), lambda m: m.isNotNull()).alias("unconvertible"))
 
 
-def stats_feed(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parsed statistics: one typed row per team element of each ok call.
-
-    The twelve kept labels feed the twelve metric columns, matched exactly;
-    a repeated label takes its last entry, even a null one. Calls with an
-    empty response give no rows, so their matches stay pending.
-    """
-    elements = stat_elements(stat_calls, keep).dropDuplicates(["call_id", "position"])
+def typed_stat_rows(stat_calls: DataFrame, keep: list[str] | None = None,
+                    with_empty_calls: bool = False) -> DataFrame:
+    """Typed statistics rows of every landed ok call, copies not yet removed."""
+    elements = stat_elements(stat_calls, keep, with_empty_calls)
     # Pick each metric's entry in its own projection so that the list is
     # filtered once per label, not once per use.
     picked = elements.select(
@@ -241,6 +243,18 @@ def stats_feed(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFram
     return typed_metrics(picked, keys).select(*STAT_COLUMNS, *(keep or []))
 
 
+def stats_feed(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parsed statistics: one typed row per team element of each ok call.
+
+    The twelve kept labels feed the twelve metric columns, matched exactly;
+    a repeated label takes its last entry, even a null one. Calls with an
+    empty response give no rows, so their matches stay pending. Copies of a
+    call landed twice are removed after typing, so the shuffle carries the
+    narrow typed rows rather than the raw entry lists.
+    """
+    return typed_stat_rows(stat_calls, keep).dropDuplicates(["call_id", "position"])
+
+
 def cleaned_stat_records(stat_calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Team elements of ok statistics calls with cleaned VARIANT metric values.
 
