@@ -4,8 +4,16 @@ import duckdb
 import pytest
 
 from conftest import as_multiset
-from touchline.plans import jobs
+from touchline.plans import handoff, jobs
 from touchline.plans.reference_sql import reference_sql, reference_sql_names
+from touchline.streaming import feeds as stream_feeds
+
+
+def job_named(name):
+    for module in (jobs, handoff, stream_feeds):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 TABLES = ("fixture_calls", "stat_calls", "teams", "matches", "match_stats")
 
@@ -21,8 +29,7 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_query_matches_reference_sql(spark, duck, sf001, name):
-    job = getattr(jobs, name)
-    df = job(spark, sf001)
+    df = job_named(name)(spark, sf001)
     got = as_multiset(df.collect())
     expected = as_multiset(duck.execute(reference_sql(name)).fetchall())
     assert len(got) == len(expected)

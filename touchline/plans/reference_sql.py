@@ -18,6 +18,14 @@ _MART_QUERIES = {
     "match_details": "match_details_mart",
     "team_stats": "team_stats_mart",
 }
+# Shared row sources that are not queries of their own: name -> file stem.
+_SOURCES = {"fixture_feed": "fixture_feed.cte"}
+# Queries that read a shared row source, and which.
+_READS_SOURCES = {
+    name: ["fixture_feed"]
+    for name in ("fixture_feed_ingest", "fixture_feed_stream", "round_fixtures", "fixture_handoff_export",
+                 "fixture_handoff_read", "new_teams", "new_matches", "stats_fetch_plan", "ingest_counts")
+}
 # Queries that read marts, and which.
 _READS_MARTS = {
     "teams_by_possession": ["team_stats"],
@@ -42,10 +50,11 @@ def _text(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The self-contained DuckDB SQL of one query."""
     body = _text(name)
-    marts = _READS_MARTS.get(name)
-    if not marts:
+    parts = [f"{src} AS ({_text(_SOURCES[src])})" for src in _READS_SOURCES.get(name, [])]
+    parts += [f"{mart} AS ({_text(_MART_QUERIES[mart])})" for mart in _READS_MARTS.get(name, [])]
+    if not parts:
         return body
-    ctes = ",\n".join(f"{mart} AS ({_text(_MART_QUERIES[mart])})" for mart in marts)
+    ctes = ",\n".join(parts)
     if body.upper().startswith("WITH"):
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
@@ -53,4 +62,4 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _SOURCES.values())
