@@ -142,10 +142,11 @@ def handoff_store_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     ))
     stamp = F.lit((loaded_at or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
     day_number = F.date_format("unit", "yyyyMMdd").cast("bigint").alias("added_by")
-    log = result.groupBy(F.col("batch_date").alias("day")).agg(
+    # The store's log keys a day by its yyyymmdd number.
+    log = result.groupBy(F.date_format("batch_date", "yyyyMMdd").cast("bigint").alias("call_id")).agg(
         F.first("accepted").alias("accepted"),
-        *[F.sum(F.when(F.col("table_name") == n, F.col("rows_added"))).alias(f"{n}_added")
-          for n in ("teams", "matches", "match_stats")],
+        *[F.sum(F.when(F.col("table_name") == n, F.col("rows_added"))).alias(alias)
+          for n, alias in (("teams", "teams_added"), ("matches", "matches_added"), ("match_stats", "stats_added"))],
     )
     store.commit(outcome, log, stamp, units.select("unit", day_number))
     return result
