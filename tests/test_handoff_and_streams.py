@@ -85,3 +85,20 @@ def test_fixture_stream_restarts_without_loss_or_duplicates(spark):
     final = streams.fixture_feed_stream(spark, source, work)
     expected = feeds.fixture_feed(calls(spark, all_rows)).select(*feeds.FIXTURE_COLUMNS)
     assert as_multiset(final.collect()) == as_multiset(expected.collect())
+
+
+def test_daily_refresh_ends_with_the_team_mart_of_the_load(spark, sf0001):
+    from touchline.plans import load
+    from touchline.plans.marts import build_models
+    from touchline.streaming import refresh
+
+    store = load.Store(spark, new_work_dir(spark, "test-refresh-store"))
+    t = load.Tables(spark, sf0001)
+    store.create_if_absent(t.teams, t.matches, t.match_stats)
+    load.load_calls(spark, t.fixture_calls, t.stat_calls, store)
+    expected = build_models(store.table("teams"), store.table("matches"), store.table("match_stats")).team_stats
+    work = new_work_dir(spark, "test-refresh")
+    got = refresh.daily_refresh(spark, sf0001, work)
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    reports = refresh.check_reports(spark, work).collect()
+    assert len(reports) % 17 == 0 and reports
