@@ -120,7 +120,10 @@ def handoff_store_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     stats_records = files.read_stats_handoff(spark, stats_path)
     stats = typed_stats(stats_records.withColumn("unit", F.col("batch_date").cast("date")),
                         ["unit", "call_id", "position", "match_id", "team_id", "team_name"])
-    units = checkpointed(fixtures.select("unit").unionByName(stats.select("unit")).distinct())
+    # Every landed date is a batch, also a day whose files hold nothing.
+    landed = t.fixture_calls.select(F.col("landed_at").cast("date").alias("unit")).unionByName(
+        t.stat_calls.select(F.col("landed_at").cast("date").alias("unit")))
+    units = checkpointed(landed.where(F.col("unit").isNotNull()).distinct())
     outcome = ordered_load(
         LoadInput(units=units, fixtures=fixtures, stats=stats, teams=store.table("teams"),
                   matches=store.table("matches"), match_stats=store.table("match_stats")),
