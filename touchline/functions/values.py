@@ -54,27 +54,36 @@ def clean_values(df: DataFrame, columns: list[str]) -> DataFrame:
     its cleaned value is NULL; other values pass through. Each step refers
     to the previous step's columns by name, so expressions stay linear in
     size instead of nesting one step inside the next.
+
+    Each value is rendered as JSON text once; its first character tells its
+    kind, a number converts from that text, and a string is unquoted
+    directly unless it holds an escape, which is rare.
     """
-    # Reading a VARIANT as text is costly, so each value is read only in the
-    # form its kind calls for: strings through variant_get, numbers through
-    # their JSON text.
-    step1 = df.select("*", *[variant_kind(F.col(c)).alias(f"{c}__raw_kind") for c in columns])
+    step1 = df.select("*", *[F.to_json(F.col(c)).alias(f"{c}__json") for c in columns])
     step2 = step1.select("*", *[x for c in columns for x in (
-        F.when(F.col(f"{c}__raw_kind") == TEXT_KIND, F.try_variant_get(F.col(c), "$", "string"))
+        F.when(F.col(f"{c}__json").isNull() | (F.col(f"{c}__json") == "null"), F.lit(NULL_KIND))
+        .when(F.col(f"{c}__json").startswith('"'), F.lit(TEXT_KIND))
+        .when(F.col(f"{c}__json").rlike(r"^[-0-9]"), F.lit(NUMBER_KIND))
+        .otherwise(F.lit(OTHER_KIND)).alias(f"{c}__raw_kind"),
+    )])
+    step3 = step2.select("*", *[x for c in columns for x in (
+        F.when(F.col(f"{c}__raw_kind") == TEXT_KIND,
+               F.when(F.col(f"{c}__json").contains("\\"), F.try_variant_get(F.col(c), "$", "string"))
+               .otherwise(F.expr(f"substring(`{c}__json`, 2, length(`{c}__json`) - 2)")))
         .alias(f"{c}__raw_text"),
-        F.when(F.col(f"{c}__raw_kind") == NUMBER_KIND, F.to_json(F.col(c)).try_cast(_WORK_DECIMAL))
+        F.when(F.col(f"{c}__raw_kind") == NUMBER_KIND, F.col(f"{c}__json").try_cast(_WORK_DECIMAL))
         .alias(f"{c}__raw_number"),
     )])
-    step3 = step2.select("*", *[
+    step4 = step3.select("*", *[
         F.coalesce(F.col(f"{c}__raw_text").endswith("%"), F.lit(False)).alias(f"{c}__percent") for c in columns
     ])
-    step4 = step3.select("*", *[
+    step5 = step4.select("*", *[
         F.when(F.col(f"{c}__percent"),
                F.trim(F.replace(F.col(f"{c}__raw_text"), F.lit("%"), F.lit(""))).try_cast(_WORK_DECIMAL))
         .alias(f"{c}__percent_number")
         for c in columns
     ])
-    step5 = step4.select("*", *[x for c in columns for x in (
+    step6 = step5.select("*", *[x for c in columns for x in (
         F.when(F.col(f"{c}__percent"),
                F.when(F.col(f"{c}__percent_number").isNotNull(), F.lit(NUMBER_KIND)).otherwise(F.lit(NULL_KIND)))
         .otherwise(F.col(f"{c}__raw_kind")).alias(f"{c}__kind"),
@@ -82,10 +91,11 @@ def clean_values(df: DataFrame, columns: list[str]) -> DataFrame:
         .otherwise(F.col(f"{c}__raw_number")).alias(f"{c}__number"),
         F.when(F.col(f"{c}__percent"), F.lit(None).cast("string"))
         .when(F.col(f"{c}__raw_kind") == TEXT_KIND, F.col(f"{c}__raw_text"))
-        .when(F.col(f"{c}__raw_kind") == OTHER_KIND, F.to_json(F.col(c))).alias(f"{c}__text"),
+        .when(F.col(f"{c}__raw_kind") == OTHER_KIND, F.col(f"{c}__json")).alias(f"{c}__text"),
     )])
-    helpers = [f"{c}__{h}" for c in columns for h in ("raw_kind", "raw_text", "raw_number", "percent", "percent_number")]
-    return step5.drop(*helpers)
+    helpers = [f"{c}__{h}" for c in columns
+               for h in ("json", "raw_kind", "raw_text", "raw_number", "percent", "percent_number")]
+    return step6.drop(*helpers)
 
 
 def convert_cleaned(kind: Column, text: Column, number: Column, dtype: T.DataType) -> Column:

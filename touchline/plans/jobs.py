@@ -29,6 +29,14 @@ def _write_table(df: DataFrame, output_dir: str | None, purpose: str) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    """Parsed rows read more than once by one job are written once to the
+    shared checkpoint folder, so the bodies are parsed once."""
+    path = new_work_dir(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _models(spark: SparkSession, source_dir: str, draw_label: str = schema.DRAW_LABEL) -> Models:
     t = Tables(spark, source_dir)
     return build_models(t.teams, t.matches, t.match_stats, draw_label)
@@ -112,7 +120,7 @@ def matches_with_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row summary of a collection run over all landed calls."""
     t = Tables(spark, source_dir)
-    fixtures = feeds.fixture_feed(t.fixture_calls)
+    fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
     collected = c.collected_matches(t.matches, t.match_stats)
     pending = c.stats_fetch_plan(fixtures, t.matches, t.match_stats)
     fetched = feeds.stats_feed(t.stat_calls).select("match_id").where(F.col("match_id").isNotNull()).distinct()
@@ -135,7 +143,7 @@ def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incoming matches and statistics, over all calls, without a parent."""
     t = Tables(spark, source_dir)
-    fixtures = feeds.fixture_feed(t.fixture_calls)
+    fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
     stats = feeds.stats_feed(t.stat_calls)
     return c.foreign_key_violations(
         c.team_candidates(fixtures, t.teams), c.match_candidates(fixtures, t.matches),
@@ -146,8 +154,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_load_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint violations of what a load of all calls would insert."""
     t = Tables(spark, source_dir)
-    fixtures = feeds.fixture_feed(t.fixture_calls)
-    stats = feeds.stats_feed(t.stat_calls)
+    fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
+    stats = _pinned(feeds.stats_feed(t.stat_calls))
     return c.load_constraint_violations(
         fixtures, stats, c.team_candidates(fixtures, t.teams), c.match_candidates(fixtures, t.matches),
         c.stats_candidates(stats, t.match_stats), t.teams,

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import feeds
 from touchline.session import join_path, new_work_dir
@@ -20,11 +21,20 @@ from touchline.sources.streams import read_call_stream
 
 
 def append_new_calls(batch: DataFrame, output_path: str, parse: Callable[[DataFrame], DataFrame]) -> None:
-    """Parses a batch of calls and appends the rows of calls not yet written."""
+    """Parses a batch of calls and appends the rows of calls not yet written.
+
+    Only the written rows within the batch's call id range are compared: the
+    range filter reaches the Parquet scan, whose min/max statistics skip the
+    files of earlier batches, since call ids grow with arrival.
+    """
     spark = batch.sparkSession
     parsed = parse(batch)
+    bounds = batch.agg(F.min("call_id").alias("lo"), F.max("call_id").alias("hi")).collect()[0]
+    if bounds.lo is None:
+        return
     try:
-        written = spark.read.parquet(output_path).select("call_id").distinct()
+        written = spark.read.parquet(output_path).select("call_id") \
+            .where(F.col("call_id").between(bounds.lo, bounds.hi)).distinct()
         parsed = parsed.join(written, "call_id", "left_anti")
     except AnalysisException:
         pass
