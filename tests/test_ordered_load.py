@@ -14,20 +14,20 @@ from touchline.session import new_work_dir
 from touchline.sources.tables import Tables
 
 
-def sequential_load(fixtures, stats, units, teams, matches, stat_keys):
+def sequential_load(fixtures, stats, units, teams, matches, stat_keys, unit_key="call_id"):
     """Reference: apply units one by one, each validated against the tables so far."""
     names = dict(teams)
     match_ids = set(matches)
     keys = set(stat_keys)
     by_unit_f, by_unit_s = {}, {}
     for r in fixtures:
-        by_unit_f.setdefault(r["call_id"], []).append(r)
+        by_unit_f.setdefault(r[unit_key], []).append(r)
     for r in stats:
-        by_unit_s.setdefault(r["call_id"], []).append(r)
+        by_unit_s.setdefault(r[unit_key], []).append(r)
     outcome = {}
     for unit in sorted(units):
-        fr = sorted(by_unit_f.get(unit, []), key=lambda r: r["position"])
-        sr = sorted(by_unit_s.get(unit, []), key=lambda r: r["position"])
+        fr = sorted(by_unit_f.get(unit, []), key=lambda r: (r["call_id"], r["position"]))
+        sr = sorted(by_unit_s.get(unit, []), key=lambda r: (r["call_id"], r["position"]))
         new_teams, new_matches, new_stats = {}, {}, {}
         for r in fr:
             for tid, name in ((r["home_team_id"], r["home_team"]), (r["away_team_id"], r["away_team"])):
@@ -191,3 +191,28 @@ def test_replay_adds_nothing(spark, built_dir):
 def test_smallest_tables_match_sequential_load(spark, sf0001):
     expected, _ = python_outcome(spark, sf0001)
     assert spark_outcome(spark, sf0001) == expected
+
+
+def test_daily_handoff_load_matches_sequential_load(spark, sf0001):
+    from touchline.functions.values import parse_kickoff
+    from touchline.plans import handoff
+    from touchline.sources import handoff as files
+    from pyspark.sql import functions as F
+
+    work = new_work_dir(spark, "test-handoff-load")
+    result = handoff.handoff_store_load(spark, sf0001, work)
+    got = {}
+    for r in result.collect():
+        got.setdefault(r.batch_date, {})[r.table_name] = (r.accepted, r.rows_added)
+    fixtures = [r.asDict() for r in files.read_fixture_handoff(spark, f"{work}/fixtures")
+                .withColumn("kickoff", parse_kickoff(F.col("date"))).collect()]
+    stats = [r.asDict() for r in handoff.typed_stats(files.read_stats_handoff(spark, f"{work}/stats"),
+                                                     ["batch_date", "call_id", "position", "match_id", "team_id",
+                                                      "team_name"]).collect()]
+    t = Tables(spark, sf0001)
+    expected, _ = sequential_load(
+        fixtures, stats, list(got), [(r.team_id, r.team_name) for r in t.teams.collect()],
+        [r.match_id for r in t.matches.collect()], [(r.match_id, r.team_id) for r in t.match_stats.collect()],
+        unit_key="batch_date",
+    )
+    assert {d: (v["teams"][0], v["teams"][1], v["matches"][1], v["match_stats"][1]) for d, v in got.items()} == expected
