@@ -19,13 +19,14 @@ _MART_QUERIES = {
     "team_stats": "team_stats_mart",
 }
 # Shared row sources that are not queries of their own: name -> file stem.
-_SOURCES = {"fixture_feed": "fixture_feed.cte"}
+_SOURCES = {"fixture_feed": "fixture_feed.cte", "stats_feed": "stats_feed.cte"}
 # Queries that read a shared row source, and which.
 _READS_SOURCES = {
     name: ["fixture_feed"]
     for name in ("fixture_feed_ingest", "fixture_feed_stream", "round_fixtures", "fixture_handoff_export",
                  "fixture_handoff_read", "new_teams", "new_matches", "stats_fetch_plan", "ingest_counts")
 }
+_READS_SOURCES.update({name: ["stats_feed"] for name in ("stats_feed_ingest", "stats_feed_stream", "new_match_stats")})
 # Queries that read marts, and which.
 _READS_MARTS = {
     "teams_by_possession": ["team_stats"],
