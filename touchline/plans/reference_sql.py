@@ -26,7 +26,8 @@ _READS_SOURCES = {
     for name in ("fixture_feed_ingest", "fixture_feed_stream", "round_fixtures", "fixture_handoff_export",
                  "fixture_handoff_read", "new_teams", "new_matches", "stats_fetch_plan", "ingest_counts")
 }
-_READS_SOURCES.update({name: ["stats_feed"] for name in ("stats_feed_ingest", "stats_feed_stream", "new_match_stats")})
+_READS_SOURCES.update({name: ["stats_feed"] for name in (
+    "stats_feed_ingest", "stats_feed_stream", "new_match_stats", "stats_handoff_read", "stats_handoff_export")})
 _READS_SOURCES.update({name: ["fixture_feed", "stats_feed"] for name in ("check_foreign_keys", "check_load_constraints")})
 # Queries that read marts, and which.
 _READS_MARTS = {
