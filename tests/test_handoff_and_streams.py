@@ -31,8 +31,7 @@ def calls(spark, rows):
 
 def test_fixture_handoff_round_trip_keeps_nulls_and_unicode(spark):
     fc = calls(spark, [(1, json.dumps({"response": [LISTING, LISTING, {}]})), (3, json.dumps({"response": []}))])
-    path = new_work_dir(spark, "test-handoff")
-    files.write_fixture_handoff(handoff.fixture_records(fc), path)
+    path = files.write_fixture_handoff(handoff.fixture_records(fc), new_work_dir(spark, "test-handoff"))
     text = "".join(open(os.path.join(local(path), f), encoding="utf-8").read() for f in sorted(os.listdir(local(path)))
                    if f.endswith(".json"))
     assert "Łódź Ostróda " in text and '"away_team":null' in text
@@ -59,8 +58,7 @@ def test_stats_handoff_round_trip(spark):
                                                              {"type": "Fouls", "value": "3.0"}]},
         {"team": {"id": 2, "name": "Birch"}, "statistics": [{"type": "Ball Possession", "value": "42.5%"}]}]})
     sc = spark.createDataFrame([(2, 10, None, None, 200, body), (4, None, None, None, 200, body)], schema.STAT_CALLS)
-    path = new_work_dir(spark, "test-stats-handoff")
-    files.write_stats_handoff(handoff.latest_stats_records(sc), path)
+    path = files.write_stats_handoff(handoff.latest_stats_records(sc), new_work_dir(spark, "test-stats-handoff"))
     back = handoff.typed_stats(files.read_stats_handoff(spark, path), handoff.STATS_READ_COLUMNS)
     rows = {(r.match_id, r.position): r for r in back.collect()}
     assert set(rows) == {(10, 0), (10, 1), (None, 0), (None, 1)}
@@ -102,3 +100,13 @@ def test_daily_refresh_ends_with_the_team_mart_of_the_load(spark, sf0001):
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
     reports = refresh.check_reports(spark, work).collect()
     assert len(reports) % 17 == 0 and reports
+
+
+def test_a_new_export_replaces_the_previous_one_for_readers(spark):
+    base = new_work_dir(spark, "test-versions")
+    first = calls(spark, [(1, json.dumps({"response": [LISTING]}))])
+    second = calls(spark, [(3, json.dumps({"response": [LISTING, LISTING]}))])
+    files.write_fixture_handoff(handoff.fixture_records(first), base)
+    files.write_fixture_handoff(handoff.fixture_records(second), base)
+    current = files.read_fixture_handoff(spark, files.current_handoff(spark, base)).collect()
+    assert sorted((r.call_id, r.position) for r in current) == [(3, 0), (3, 1)]

@@ -204,9 +204,9 @@ def test_daily_handoff_load_matches_sequential_load(spark, sf0001):
     got = {}
     for r in result.collect():
         got.setdefault(r.batch_date, {})[r.table_name] = (r.accepted, r.rows_added)
-    fixtures = [r.asDict() for r in files.read_fixture_handoff(spark, f"{work}/fixtures")
+    fixtures = [r.asDict() for r in files.read_fixture_handoff(spark, files.current_handoff(spark, f"{work}/fixtures"))
                 .withColumn("kickoff", parse_kickoff(F.col("date"))).collect()]
-    stats = [r.asDict() for r in handoff.typed_stats(files.read_stats_handoff(spark, f"{work}/stats"),
+    stats = [r.asDict() for r in handoff.typed_stats(files.read_stats_handoff(spark, files.current_handoff(spark, f"{work}/stats")),
                                                      ["batch_date", "call_id", "position", "match_id", "team_id",
                                                       "team_name"]).collect()]
     t = Tables(spark, sf0001)

@@ -49,30 +49,29 @@ def typed_stats(records: DataFrame, keep: list[str]) -> DataFrame:
 def fixture_handoff_export(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Writes the fixtures hand-off of all ok fixtures calls and reads it back."""
     path = output_path or new_work_dir(spark, "fixtures-handoff")
-    files.write_fixture_handoff(fixture_records(Tables(spark, source_dir).fixture_calls), path)
-    return files.read_fixture_handoff(spark, path)
+    written = files.write_fixture_handoff(fixture_records(Tables(spark, source_dir).fixture_calls), path)
+    return files.read_fixture_handoff(spark, written)
 
 
 def fixture_handoff_read(spark: SparkSession, source_dir: str, input_path: str | None = None,
                          layout: str = "lines") -> DataFrame:
     """Reads a fixtures hand-off; by default the one exported from ``source_dir``."""
     if input_path is None:
-        input_path = new_work_dir(spark, "fixtures-handoff")
-        files.write_fixture_handoff(fixture_records(Tables(spark, source_dir).fixture_calls), input_path)
+        input_path = files.write_fixture_handoff(fixture_records(Tables(spark, source_dir).fixture_calls),
+                                                 new_work_dir(spark, "fixtures-handoff"))
     return files.read_fixture_handoff(spark, input_path, layout)
 
 
-def _write_stats(spark: SparkSession, source_dir: str, path: str) -> None:
+def _write_stats(spark: SparkSession, source_dir: str, path: str) -> str:
     records = latest_stats_records(Tables(spark, source_dir).stat_calls)
-    files.write_stats_handoff(records, path)
+    return files.write_stats_handoff(records, path)
 
 
 def stats_handoff_export(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
     """Writes the statistics hand-off (latest ok, non-empty call per match)
     and returns its team records read back, typed."""
-    path = output_path or new_work_dir(spark, "stats-handoff")
-    _write_stats(spark, source_dir, path)
-    records = files.read_stats_handoff(spark, path)
+    written = _write_stats(spark, source_dir, output_path or new_work_dir(spark, "stats-handoff"))
+    records = files.read_stats_handoff(spark, written)
     return typed_stats(records, [*STATS_READ_COLUMNS, "call_id"]).drop("unconvertible")
 
 
@@ -81,22 +80,21 @@ def stats_handoff_read(spark: SparkSession, source_dir: str, input_path: str | N
     """Reads a statistics hand-off into one typed row per match and team
     record; by default the one exported from ``source_dir``."""
     if input_path is None:
-        input_path = new_work_dir(spark, "stats-handoff")
-        _write_stats(spark, source_dir, input_path)
+        input_path = _write_stats(spark, source_dir, new_work_dir(spark, "stats-handoff"))
     records = files.read_stats_handoff(spark, input_path, whole_file)
     return typed_stats(records, STATS_READ_COLUMNS).drop("unconvertible")
 
 
 def export_daily_handoffs(spark: SparkSession, source_dir: str, directory: str) -> tuple[str, str]:
     """Writes one fixtures file and one statistics file per landed date,
-    as ``batch_date=<date>`` partitions of two folders."""
+    as ``batch_date=<date>`` partitions of two folders; returns the two
+    version folders written."""
     t = Tables(spark, source_dir)
     day = F.col("landed_at").cast("date").alias("batch_date")
     fixtures = fixture_records(t.fixture_calls.withColumn("batch_date", day), ["batch_date"])
     stats = latest_stats_records(t.stat_calls.withColumn("batch_date", day), ["batch_date"])
-    fixtures_path, stats_path = join_path(directory, "fixtures"), join_path(directory, "stats")
-    files.write_fixture_handoff(fixtures, fixtures_path, ["batch_date"])
-    files.write_stats_handoff(stats, stats_path, ["batch_date"])
+    fixtures_path = files.write_fixture_handoff(fixtures, join_path(directory, "fixtures"), ["batch_date"])
+    stats_path = files.write_stats_handoff(stats, join_path(directory, "stats"), ["batch_date"])
     return fixtures_path, stats_path
 
 

@@ -25,7 +25,7 @@ from touchline.sources.tables import Tables
 
 def _write_table(df: DataFrame, output_dir: str | None, purpose: str) -> DataFrame:
     path = output_dir or new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

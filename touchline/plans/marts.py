@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import schema
 from touchline.operators import marts as m
 from touchline.session import join_path
+from touchline.sources.versions import current_version, write_new_version
 
 MART_NAMES = ("match_results", "match_details", "team_stats")
 
@@ -61,12 +62,17 @@ def publish_staging_views(models: Models, prefix: str = "") -> dict[str, str]:
 
 
 def write_mart(df: DataFrame, mart_dir: str, name: str) -> DataFrame:
-    """Writes one mart in full, replacing the previous one, and reads it back."""
-    path = join_path(mart_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    """Writes one mart in full as its newest version, which replaces the
+    previous one for every reader, and reads it back."""
+    path = write_new_version(df, join_path(mart_dir, name), lambda w, p: w.parquet(p))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_mart(spark: SparkSession, mart_dir: str, name: str) -> DataFrame:
+    """The current version of one mart."""
+    return spark.read.parquet(current_version(spark, join_path(mart_dir, name)))
+
+
 def materialize_marts(spark: SparkSession, models: Models, mart_dir: str,
                       names: tuple[str, ...] = MART_NAMES) -> Models:
     """Writes the named marts (by default all three) and returns models whose

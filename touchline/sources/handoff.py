@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import schema
+from touchline.sources.versions import current_version, write_new_version
 
 FIXTURE_RECORD = T.StructType([
     T.StructField("call_id", T.LongType()),
@@ -42,19 +43,22 @@ TEAM_RECORD_FIELDS = [("call_id", "BIGINT"), ("team_id", "BIGINT"), ("team_name"
 STATS_FILE_DDL = "MAP<STRING, ARRAY<STRUCT<" + ", ".join(f"{n}: {t}" for n, t in TEAM_RECORD_FIELDS) + ">>>"
 
 
-def write_fixture_handoff(records: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Writes fixture records as JSON Lines in (call_id, position) order,
-    replacing what ``path`` held."""
-    writer = (
-        records.select(*(partition_by or []), *FIXTURE_RECORD_COLUMNS)
-        .orderBy("call_id", "position")
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .option("encoding", "UTF-8")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+def write_fixture_handoff(records: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Writes fixture records as JSON Lines in (call_id, position) order as
+    the newest version under ``path``, replacing the previous export for
+    every reader; returns the version folder."""
+    ordered = records.select(*(partition_by or []), *FIXTURE_RECORD_COLUMNS).orderBy("call_id", "position")
+
+    def write(writer, target):
+        writer = writer.option("ignoreNullFields", "false").option("encoding", "UTF-8")
+        (writer.partitionBy(*partition_by) if partition_by else writer).json(target)
+
+    return write_new_version(ordered, path, write)
+
+
+def current_handoff(spark: SparkSession, path: str) -> str:
+    """Folder of the newest export written under ``path``."""
+    return current_version(spark, path)
 
 
 def read_fixture_handoff(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
@@ -73,9 +77,10 @@ def read_fixture_handoff(spark: SparkSession, path: str, layout: str = "lines")
     return records.select("r.*")
 
 
-def write_stats_handoff(records: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_stats_handoff(records: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Writes per-match team lists as JSON Lines: one ``{"<match id>": [...]}``
-    object per line. ``records`` has ``match_id``, ``position`` and the team
+    object per line, as the newest version under ``path``; returns the
+    version folder. ``records`` has ``match_id``, ``position`` and the team
     record fields; a NULL match id is written under the key ``null``."""
     team = F.struct(*[F.col(c) for c in ["call_id", "team_id", "team_name", *schema.METRIC_COLUMNS]])
     per_match = (
@@ -94,10 +99,11 @@ def write_stats_handoff(records: DataFrame, path: str, partition_by: list[str] |
         )
         .select(*(partition_by or []), "value")
     )
-    writer = per_match.write.mode("overwrite").option("encoding", "UTF-8")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+    def write(writer, target):
+        writer = writer.option("encoding", "UTF-8")
+        (writer.partitionBy(*partition_by) if partition_by else writer).text(target)
+
+    return write_new_version(per_match, path, write)
 
 
 def read_stats_handoff(spark: SparkSession, path: str, whole_file: bool = False) -> DataFrame:

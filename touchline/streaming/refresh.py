@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import quality
 from touchline.plans.load import Store, load_calls
-from touchline.plans.marts import build_models, materialize_marts
+from touchline.plans.marts import build_models, materialize_marts, read_mart
 from touchline.session import join_path, new_work_dir
 from touchline.sources.streams import read_call_stream
 from touchline.sources.tables import TABLE_SCHEMAS, Tables
@@ -66,7 +66,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, work_dir: str | None = N
     statistics mart as the last micro-batch left it."""
     work = work_dir or new_work_dir(spark, "daily-refresh")
     start_daily_refresh(spark, source_dir, work).awaitTermination()
-    return spark.read.parquet(join_path(work, "marts", "team_stats"))
+    return read_mart(spark, join_path(work, "marts"), "team_stats")
 
 
 def check_reports(spark: SparkSession, work_dir: str) -> DataFrame:
