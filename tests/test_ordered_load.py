@@ -15,7 +15,7 @@ from touchline.sources.tables import Tables
 
 
 def sequential_load(fixtures, stats, units, teams, matches, stat_keys, unit_key="call_id"):
-    """Reference: apply units one by one, each validated against the tables so far."""
+    """Plain sequential load: apply units one by one, each validated against the tables so far."""
     names = dict(teams)
     match_ids = set(matches)
     keys = set(stat_keys)
