@@ -18,12 +18,13 @@ from touchline.session import work_root
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  total: str | None = None) -> DataFrame:
+                  total: str | None = None, kind: str = "int") -> DataFrame:
     """``df`` with a 1-based ``name`` column in the order of ``order``.
 
     ``order`` should be a total order (ties broken by a key); rows that tie
     entirely get consecutive positions in some order. With ``total`` set,
-    also adds that column holding the row count.
+    also adds that column holding the row count. ``kind`` is the type of the
+    position; frames of over two billion rows need ``bigint``.
     """
     work_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -39,7 +40,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
         F.sum("_size").over(Window.partitionBy(F.lit(1))).alias("_total"),
     )
     # One row per partition: the broadcast is bounded by the partition count.
-    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, (F.col("_offset") + local + 1).cast(kind))
     if total:
         out = out.withColumn(total, F.col("_total").cast("bigint"))
     return out.drop("_row_id", "_part", "_offset", "_total")
