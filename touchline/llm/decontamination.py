@@ -37,7 +37,11 @@ def _template(text: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """One hash per window of the word array, in order."""
+    """One hash per window of the word array, in order.
+
+    To be exploded with ``posexplode_outer``: the inner kind adds a filter that
+    would compute the word array anew for every window.
+    """
     return F.when(F.size(words) >= WINDOW, F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0))),
         lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])))
@@ -57,13 +61,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("item_text")) \
         .withColumn("item_template", F.split(_template(F.col("item_text")), " "))
-    windows = items.select("item", "item_template", F.posexplode(_windows(F.col("item_template"))).alias("at", "hash"))
+    windows = items.select("item", "item_template", F.posexplode_outer(_windows(F.col("item_template"))).alias("at", "hash"))
     literal = F.filter(F.slice("item_template", F.col("at") + 1, WINDOW), lambda w: ~_is_slot(w))
     windows = windows.where(F.size(literal) >= MIN_LITERALS).select("item", "at", "hash").distinct()
     sizes = windows.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
     known = F.broadcast(windows) if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS else windows
     found = documents.select(F.col(id_col).alias("doc"), F.split(_template(F.col(text_col)), " ").alias("words")) \
-        .select("doc", F.posexplode(_windows(F.col("words"))).alias("place", "hash")).join(known, "hash")
+        .select("doc", F.posexplode_outer(_windows(F.col("words"))).alias("place", "hash")).join(known, "hash")
     lines = found.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift")) \
         .agg(F.countDistinct("at").alias("hits"), F.min("at").alias("first"), F.max("at").alias("last")) \
         .join(sizes, "item").where(F.col("hits") >= F.col("windows") * MIN_COVER)

@@ -193,6 +193,8 @@ def mask(text: str, spans: list[Span]) -> str:
 
 def sanitise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with personal data in the text generalised to its kind. Null texts stay null."""
+    names, schema = documents.columns, documents.schema
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms = batch.column("_terms").to_pylist()
@@ -200,7 +202,7 @@ def sanitise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
                      for t, x in zip(batch.column(text_col).to_pylist(), terms)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if name == text_col else batch.column(name)
-                 for name in documents.columns], documents.columns)
+                 for name in names], names)
 
-    return _with_terms(documents, id_col, text_col).select(*documents.columns, "_terms") \
-        .mapInArrow(clean, documents.schema)
+    return _with_terms(documents, id_col, text_col).select(*names, "_terms") \
+        .mapInArrow(clean, schema)

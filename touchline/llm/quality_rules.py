@@ -67,7 +67,11 @@ def _repeat_words(placed: Column) -> Column:
 
 
 def measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """``documents`` with the measures in one struct column ``_m``. A null text measures as an empty one."""
+    """``documents`` with the measures in one struct column ``_m``. A null text measures as an empty one.
+
+    The one-element explode keeps filters on measures above it: pushed below,
+    they would put whole expressions in place of the array columns.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words, hashes = F.col("_words"), F.col("_hashes")
     windows = F.when(F.size(words) >= 3, F.transform(
@@ -83,7 +87,7 @@ def measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))) \
         .withColumn("_hashes", windows) \
         .withColumn("_placed", placed) \
-        .withColumn("_m", F.struct(
+        .withColumn("_m", F.explode(F.array(F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
             F.length(F.regexp_replace(text, SYMBOLS, "")).cast("bigint").alias("n_symbols"),
@@ -91,7 +95,7 @@ def measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             F.coalesce(_repeat_words(F.col("_placed")), F.lit(0)).cast("bigint").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("bigint").alias("n_stop_words"),
-            (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).cast("bigint").alias("n_shouts"))) \
+            (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).cast("bigint").alias("n_shouts"))))) \
         .drop("_words", "_lines", "_hashes", "_placed")
 
 
