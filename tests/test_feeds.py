@@ -21,10 +21,10 @@ def calls_frame(spark, rows, stats=False):
 
 
 FIXTURE = {
-    "fixture": {"id": 12345, "date": "2024-09-15T23:30:00-05:00", "status": {"short": "FT", "long": "Match Finished"}},
-    "league": {"id": 39, "round": "Regular Season - 5", "season": 2024},
-    "teams": {"home": {"id": 1, "name": "Alder"}, "away": {"id": 2, "name": "Birch "}},
-    "goals": {"home": 3, "away": 1},
+    "fixture": {"id": 70441, "date": "2023-02-27T22:10:00-03:00", "status": {"short": "AET", "long": "After Extra Time"}},
+    "league": {"id": 612, "round": "Quarter-finals", "season": 2022},
+    "teams": {"home": {"id": 904, "name": "Larkmoor"}, "away": {"id": 377, "name": "Fennick "}},
+    "goals": {"home": 4, "away": 5},
 }
 
 
@@ -39,6 +39,10 @@ def test_call_outcomes_classify_every_status(spark):
         (13, 500, None),
         (13, 500, None),                                   # landed twice
         (15, 200, json.dumps({"errors": {"token": "bad"}, "response": []})),
+        (17, 200, '{"response": []} trailing'),
+        (19, 200, '{"response": []} {"response": []}'),
+        (21, 200, "{'response': []}"),
+        (23, 200, '{"response": []}, {"response": []}'),
     ])
     stats = calls_frame(spark, [(2, 10, 200, json.dumps({"response": []})), (4, 11, 200, "[]")], stats=True)
     got = {r.call_id: (r.endpoint, r.ok, r.error_code) for r in feeds.call_outcomes(fixtures, stats).collect()}
@@ -51,6 +55,7 @@ def test_call_outcomes_classify_every_status(spark):
         11: ("fixtures", False, "max_tentatives_atteint"),
         13: ("fixtures", False, "500"),
         15: ("fixtures", True, None),
+        **{k: ("fixtures", False, "max_tentatives_atteint") for k in (17, 19, 21, 23)},
         2: ("fixtures/statistics", True, None),
         4: ("fixtures/statistics", False, "max_tentatives_atteint"),
     }
@@ -64,11 +69,11 @@ def test_fixture_feed_flattens_in_order_and_keeps_nulls(spark):
     rows = sorted(feeds.fixture_feed(calls).collect(), key=lambda r: (r.call_id, r.position))
     assert [(r.call_id, r.position) for r in rows] == [(1, 0), (1, 1), (1, 2)]
     first = rows[0]
-    assert (first.fixture_id, first.status, first.round, first.season) == (12345, "FT", "Regular Season - 5", 2024)
-    assert (first.home_team_id, first.home_team, first.away_team_id, first.away_team) == (1, "Alder", 2, "Birch ")
-    assert (first.home_goals, first.away_goals) == (3, 1)
-    # The offset is dropped: local wall time stays on the 15th.
-    assert first.kickoff.isoformat() == "2024-09-15T23:30:00"
+    assert (first.fixture_id, first.status, first.round, first.season) == (70441, "AET", "Quarter-finals", 2022)
+    assert (first.home_team_id, first.home_team, first.away_team_id, first.away_team) == (904, "Larkmoor", 377, "Fennick ")
+    assert (first.home_goals, first.away_goals) == (4, 5)
+    # The offset is dropped: local wall time stays on the 27th.
+    assert first.kickoff.isoformat() == "2023-02-27T22:10:00"
     for empty in rows[1:]:
         assert empty.fixture_id is None and empty.kickoff is None and empty.home_team is None
 
@@ -82,9 +87,9 @@ def stat_body(*teams):
 
 def test_stats_feed_pivots_cleans_and_converts(spark):
     body = stat_body(
-        (1, "Alder", [("Ball Possession", "62%"), ("Total Shots", 15), ("Shots on Goal", 7), ("Corner Kicks", 6),
-                      ("Total passes", 500), ("Passes accurate", 430), ("Passes %", "86%"), ("Offsides", 3)]),
-        (2, "Birch", [("Ball Possession", "38%"), ("Yellow Cards", 2), ("Yellow Cards", None),
+        (1, "Alder", [("Offsides", 1), ("Passes %", "71%"), ("Passes accurate", 288), ("Total passes", 406),
+                      ("Corner Kicks", 11), ("Shots on Goal", 2), ("Total Shots", 23), ("Ball Possession", "47%")]),
+        (2, "Birch", [("Ball Possession", "53%"), ("Yellow Cards", 2), ("Yellow Cards", None),
                       ("total shots", 9), ("Fouls", "3.0"), ("Shots off Goal", 4.5), ("Blocked Shots", "7"),
                       ("Red Cards", " 2 "), ("Passes %", "abc%"), ("Corner Kicks", "")]),
         (3, "Cedar", [("Ball Possession", "1000%"), ("Total Shots", 2.5), ("Passes %", " 55 %"),
@@ -95,8 +100,8 @@ def test_stats_feed_pivots_cleans_and_converts(spark):
     assert set(rows) == {1, 2, 3}
     a, b, c = rows[1], rows[2], rows[3]
     assert a.match_id == 77 and a.position == 0
-    assert (a.possession, a.shots_total, a.shots_on_target, a.corners) == (Decimal("62.00"), 15, 7, 6)
-    assert (a.passes_total, a.passes_accurate, a.pass_accuracy) == (500, 430, Decimal("86.00"))
+    assert (a.possession, a.shots_total, a.shots_on_target, a.corners) == (Decimal("47.00"), 23, 2, 11)
+    assert (a.passes_total, a.passes_accurate, a.pass_accuracy) == (406, 288, Decimal("71.00"))
     assert a.unconvertible == []
     # Last entry of a repeated label wins even when null; labels are case-sensitive.
     assert b.yellow_cards is None and b.shots_total is None

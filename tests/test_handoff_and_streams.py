@@ -6,6 +6,7 @@ Names and bodies here are made up for the tests.
 import json
 import os
 
+import pytest
 from conftest import as_multiset
 from touchline import schema
 from touchline.operators import feeds
@@ -110,3 +111,38 @@ def test_a_new_export_replaces_the_previous_one_for_readers(spark):
     files.write_fixture_handoff(handoff.fixture_records(second), base)
     current = files.read_fixture_handoff(spark, files.current_handoff(spark, base)).collect()
     assert sorted((r.call_id, r.position) for r in current) == [(3, 0), (3, 1)]
+
+
+@pytest.mark.parametrize("name", ["fixture_calls", "stat_calls"])
+def test_a_half_written_batch_is_replayed_whole(spark, name):
+    parse = streams._parse_fixtures if name == "fixture_calls" else streams._parse_stats
+    body = json.dumps({"response": [{**LISTING, "team": {"id": i}, "statistics": []} for i in range(4)]})
+    batch = calls(spark, [(1, body)]) if name == "fixture_calls" else \
+        spark.createDataFrame([(1, 10, None, None, 200, body)], schema.STAT_CALLS)
+    output = new_work_dir(spark, "test-half-batch")
+    parse(batch).limit(2).write.parquet(os.path.join(output, "attempt=0-stopped"))
+    for _ in range(2):  # the second time as after a stop between the log and the checkpoint
+        streams.append_new_calls(batch, 0, output, parse)
+        assert as_multiset(streams.parsed_rows(spark, output).collect()) == as_multiset(parse(batch).collect())
+
+
+def test_a_store_whose_creation_stopped_is_created_anew(spark, sf0001):
+    from touchline.plans import load
+
+    tables = load.Tables(spark, sf0001)
+    store = load.Store(spark, new_work_dir(spark, "test-stopped-store"))
+    store._append("teams", tables.teams.selectExpr("*", "cast(null as bigint) as added_by"), "base-stopped")
+    for _ in range(2):
+        store.create_if_absent(tables.teams, tables.matches, tables.match_stats)
+    assert store.table("teams").count() == tables.teams.count()
+
+
+@pytest.mark.parametrize("layout", ["lines", "array"])
+def test_a_cut_handoff_file_raises(spark, layout):
+    path = new_work_dir(spark, "test-cut")
+    text = '{"call_id": 1, "fixture_id": 5}\n{"call_id": 2, "fix' if layout == "lines" else '[{"call_id": 1}, {"call_'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.read_fixture_handoff(spark, path, layout).collect()
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.read_stats_handoff(spark, path, whole_file=True).collect()

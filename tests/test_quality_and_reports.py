@@ -69,3 +69,18 @@ def test_positions_match_a_single_sort(spark):
     got = {r.k: r.position for r in with_position(df, [F.col("g").asc(), F.col("k").desc()]).collect()}
     rows = sorted(df.collect(), key=lambda r: (r.g, -r.k))
     assert got == {r.k: i + 1 for i, r in enumerate(rows)}
+
+
+def test_match_details_has_one_row_per_match_when_statistics_repeat(spark):
+    from touchline import schema
+    from touchline.operators import marts
+
+    results = spark.createDataFrame(
+        [(1, None, None, "Ash", "Elm", 1, 0, "Ash", True, 10, 20), (2, None, None, "Ash", None, 0, 0, "-", True, 10, None)],
+        "match_id bigint, match_date date, round string, home_team string, away_team string, home_goals int, "
+        "away_goals int, winner string, has_stats boolean, home_team_id bigint, away_team_id bigint")
+    stats = spark.createDataFrame([(1, 10, 3), (1, 10, 7), (1, 10, 7), (1, 20, 4), (1, 30, 9), (2, 10, 1), (2, None, 1)],
+                                  "match_id bigint, team_id bigint, fouls int")
+    missing = [c for c in schema.METRIC_COLUMNS if c != "fouls"]
+    rows = marts.match_details(results, stats.selectExpr("*", *[f"cast(null as int) as {c}" for c in missing])).collect()
+    assert [(r.match_id, r.home_fouls, r.away_fouls) for r in rows] == [(1, 7, 4)]

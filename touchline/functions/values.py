@@ -25,18 +25,6 @@ _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 NULL_KIND, TEXT_KIND, NUMBER_KIND, OTHER_KIND = 0, 1, 2, 3
 
 
-def variant_kind(value: Column) -> Column:
-    """Kind code of a VARIANT statistic value: NULL, text, number or other."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(NULL_KIND))
-        .when(kind == "STRING", F.lit(TEXT_KIND))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
-              F.lit(NUMBER_KIND))
-        .otherwise(F.lit(OTHER_KIND))
-    )
-
-
 def variant_text(value: Column) -> Column:
     """The value as JSON text: numbers as Spark prints them, strings unquoted."""
     return F.when(
@@ -127,9 +115,9 @@ def parse_kickoff(text: Column) -> Column:
     """ISO-8601 local date-time to a zoneless timestamp; the offset is dropped.
 
     ``2024-09-15T23:30:00-05:00`` gives ``2024-09-15 23:30:00``; text that
-    does not parse gives NULL.
+    does not parse, or holds no time of day, gives NULL.
     """
-    return text.try_cast(T.TimestampNTZType())
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:"), text.try_cast(T.TimestampNTZType()))
 
 
 def match_winner(home_team: Column, away_team: Column, home_goals: Column, away_goals: Column,

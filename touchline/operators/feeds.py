@@ -25,7 +25,7 @@ from touchline.functions.values import (
 )
 
 _CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 # Bodies are exploded with the outer generator and filtered afterwards: for
@@ -54,8 +54,11 @@ def _classified(calls: DataFrame, body_schema: str | None) -> DataFrame:
     parsed = F.col("_parsed")
     is_object = (
         F.when(parsed.isNull(), F.lit(False))
+        # The parse stops at the end of the object; as a list's only element nothing may follow it.
+        .when(F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) != 1, F.lit(True)),
+              F.lit(False))
         .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys("body").isNotNull())
+        .otherwise(F.json_object_keys("body").isNotNull() & F.try_parse_json("body").isNotNull())
     )
     ok = F.coalesce((status == 200) & F.col("body").isNotNull() & is_object, F.lit(False))
     error_code = (

@@ -102,29 +102,25 @@ def match_results(staged: DataFrame, teams: DataFrame, draw_label: str = schema.
     return match_results_with_ids(staged, teams, draw_label).select(*MATCH_RESULTS_COLUMNS)
 
 
-def _side(stats: DataFrame, side: str) -> DataFrame:
-    return stats.select(
-        "match_id",
-        F.col("team_id").alias(f"{side}_team_id"),
-        *[F.col(m).alias(f"{side}_{m}") for m in DETAIL_METRICS],
-    )
-
-
 def match_details(results_with_ids: DataFrame, match_stats: DataFrame) -> DataFrame:
-    """Flagged results with the home and the away statistics row side by side.
+    """Results with the home and the away statistics row side by side, one row per match.
 
-    Inner joins on (match, team): a match lacking either side's row, or with
-    rows only for teams that did not play it, is absent; a NULL team id
-    matches nothing. The team ids come from the results, not a second pass
-    over the staged matches.
+    A match lacking either side's row, or with rows only for teams that did
+    not play it, is absent; a NULL team id matches nothing. Where a side has
+    several rows, the one with the highest metrics, compared in column order
+    with NULLs lowest, is taken whole. The statistics are read once.
     """
-    flagged = results_with_ids.where(F.col("has_stats"))
-    stats = match_stats.where(F.col("team_id").isNotNull() & F.col("match_id").isNotNull())
-    joined = (
-        flagged.join(_side(stats, "home"), ["match_id", "home_team_id"], "inner")
-        .join(_side(stats, "away"), ["match_id", "away_team_id"], "inner")
-    )
-    return joined.select(*MATCH_DETAILS_COLUMNS)
+    result_columns = [c for c in MATCH_DETAILS_COLUMNS if c in results_with_ids.columns]
+    sides = results_with_ids.select(*result_columns, "home_team_id", "away_team_id").join(
+        match_stats.select("match_id", "team_id", F.struct(*DETAIL_METRICS).alias("_row")), "match_id")
+
+    def side(name: str) -> Column:
+        return F.max(F.when(F.col("team_id") == F.col(f"{name}_team_id"), F.col("_row"))).alias(f"_{name}")
+
+    both = sides.groupBy(*result_columns).agg(side("home"), side("away")) \
+        .where(F.col("_home").isNotNull() & F.col("_away").isNotNull())
+    metrics = [F.col(f"_{name}")[m].alias(f"{name}_{m}") for name in ("home", "away") for m in DETAIL_METRICS]
+    return both.select(*result_columns, *metrics).select(*MATCH_DETAILS_COLUMNS)
 
 
 def stats_with_team(match_stats: DataFrame, teams: DataFrame) -> DataFrame:

@@ -79,8 +79,7 @@ def match_lookup(match_details: DataFrame, match_id: int | None = None) -> DataF
     """The detail row of one match; by default the latest match."""
     if match_id is not None:
         return match_details.where(F.col("match_id") == F.lit(match_id))
-    chosen = latest_match(match_details).select("match_id")
-    return match_details.join(chosen, "match_id", "left_semi")
+    return match_details.orderBy(*_newest_first()).limit(1)
 
 
 def match_comparison(match_details: DataFrame) -> DataFrame:

@@ -3,7 +3,14 @@ WITH staged AS (
   SELECT m.match_id, CAST(m.kickoff AS DATE) AS match_date, m.round,
          m.home_team_id, m.away_team_id, m.home_goals, m.away_goals
   FROM matches m WHERE m.status = 'FT'
-    AND EXISTS (SELECT 1 FROM match_stats s WHERE s.match_id = m.match_id))
+    AND EXISTS (SELECT 1 FROM match_stats s WHERE s.match_id = m.match_id)),
+one_row AS (
+  SELECT * FROM match_stats
+  QUALIFY row_number() OVER (
+    PARTITION BY match_id, team_id
+    ORDER BY possession DESC NULLS LAST, shots_total DESC NULLS LAST, shots_on_target DESC NULLS LAST,
+             corners DESC NULLS LAST, fouls DESC NULLS LAST, yellow_cards DESC NULLS LAST,
+             red_cards DESC NULLS LAST, passes_accurate DESC NULLS LAST, pass_accuracy DESC NULLS LAST) = 1)
 SELECT m.match_id, m.match_date, m.round, h.team_name AS home_team, a.team_name AS away_team,
        m.home_goals, m.away_goals,
        CASE WHEN m.home_goals > m.away_goals THEN h.team_name
@@ -20,5 +27,5 @@ SELECT m.match_id, m.match_date, m.round, h.team_name AS home_team, a.team_name
 FROM staged m
 LEFT JOIN teams h ON m.home_team_id = h.team_id
 LEFT JOIN teams a ON m.away_team_id = a.team_id
-JOIN match_stats sh ON sh.match_id = m.match_id AND sh.team_id = m.home_team_id
-JOIN match_stats sa ON sa.match_id = m.match_id AND sa.team_id = m.away_team_id
+JOIN one_row sh ON sh.match_id = m.match_id AND sh.team_id = m.home_team_id
+JOIN one_row sa ON sa.match_id = m.match_id AND sa.team_id = m.away_team_id

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
@@ -55,6 +56,11 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own under the work root, new for each call."""
     return join_path(work_root(spark), f"touchline-{purpose}-{uuid.uuid4().hex[:12]}")

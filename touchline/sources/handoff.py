@@ -42,6 +42,8 @@ TEAM_RECORD_FIELDS = [("call_id", "BIGINT"), ("team_id", "BIGINT"), ("team_name"
 ]
 STATS_FILE_DDL = "MAP<STRING, ARRAY<STRUCT<" + ", ".join(f"{n}: {t}" for n, t in TEAM_RECORD_FIELDS) + ">>>"
 
+_STRICT = {"mode": "FAILFAST"}  # a damaged file stops the load
+
 
 def write_fixture_handoff(records: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Writes fixture records as JSON Lines in (call_id, position) order as
@@ -69,11 +71,11 @@ def read_fixture_handoff(spark: SparkSession, path: str, layout: str = "lines")
     in file order).
     """
     if layout == "lines":
-        return spark.read.schema(FIXTURE_RECORD).option("mode", "PERMISSIVE").json(path)
+        return spark.read.schema(FIXTURE_RECORD).option("mode", "FAILFAST").json(path)
     if layout != "array":
         raise ValueError(f"unknown layout {layout!r}")
     files = spark.read.text(path, wholetext=True)
-    records = files.select(F.posexplode(F.from_json("value", T.ArrayType(FIXTURE_RECORD))).alias("_i", "r"))
+    records = files.select(F.posexplode(F.from_json("value", T.ArrayType(FIXTURE_RECORD), _STRICT)).alias("_i", "r"))
     return records.select("r.*")
 
 
@@ -115,7 +117,7 @@ def read_stats_handoff(spark: SparkSession, path: str, whole_file: bool = False)
     """
     lines = spark.read.text(path, wholetext=whole_file)
     extra = [c for c in lines.columns if c != "value"]
-    entries = lines.select(*extra, F.explode(F.from_json("value", STATS_FILE_DDL)).alias("_key", "_teams"))
+    entries = lines.select(*extra, F.explode(F.from_json("value", STATS_FILE_DDL, _STRICT)).alias("_key", "_teams"))
     teams = entries.select(*extra, "_key", F.posexplode("_teams").alias("position", "r"))
     return teams.select(
         *extra,

@@ -1,14 +1,15 @@
 """Parse landed calls as they arrive, into append-only parsed tables.
 
 Each micro-batch is parsed with the same operators as the batch jobs and
-appended to the output table. Calls already in the output are dropped
-first, so a call landed again later, or a micro-batch replayed after a
-restart, adds nothing; the stream's checkpoint records which input files
-were consumed, so nothing is lost across stops.
+written to a partition of its own, which is recorded in the table's batch log
+once it is whole; readers see recorded partitions only. A batch that stopped
+half-way is written anew after a restart, one that was recorded is skipped.
+Calls already in the table are dropped, so a call landed again adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -16,12 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import feeds
-from touchline.session import join_path, new_work_dir
+from touchline.session import join_path, missing_path, new_work_dir
 from touchline.sources.streams import read_call_stream
 
+LOG_SCHEMA = "batch_id bigint, attempt string"
 
-def append_new_calls(batch: DataFrame, output_path: str, parse: Callable[[DataFrame], DataFrame]) -> None:
-    """Parses a batch of calls and appends the rows of calls not yet written.
+
+def parsed_rows(spark: SparkSession, output_path: str) -> DataFrame | None:
+    """The rows of all recorded batches; None before the first one."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(join_path(output_path, "_batches"))
+        rows = spark.read.parquet(output_path)
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
+        return None
+    return rows.join(log.select("attempt"), "attempt", "left_semi").drop("attempt")
+
+
+def append_new_calls(batch: DataFrame, batch_id: int, output_path: str, parse: Callable[[DataFrame], DataFrame]) -> None:
+    """Parses a batch of calls and adds, as a unit, the rows of calls not yet written.
 
     Only the written rows within the batch's call id range are compared: the
     range filter reaches the Parquet scan, whose min/max statistics skip the
@@ -32,13 +47,17 @@ def append_new_calls(batch: DataFrame, output_path: str, parse: Callable[[DataFr
     bounds = batch.agg(F.min("call_id").alias("lo"), F.max("call_id").alias("hi")).collect()[0]
     if bounds.lo is None:
         return
-    try:
-        written = spark.read.parquet(output_path).select("call_id") \
-            .where(F.col("call_id").between(bounds.lo, bounds.hi)).distinct()
+    earlier = parsed_rows(spark, output_path)
+    if earlier is not None:
+        done = spark.read.schema(LOG_SCHEMA).parquet(join_path(output_path, "_batches"))
+        if not done.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        written = earlier.where(F.col("call_id").between(bounds.lo, bounds.hi)).select("call_id").distinct()
         parsed = parsed.join(written, "call_id", "left_anti")
-    except AnalysisException:
-        pass
-    parsed.write.mode("append").parquet(output_path)
+    attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+    parsed.write.parquet(join_path(output_path, f"attempt={attempt}"))
+    spark.createDataFrame([(batch_id, attempt)], LOG_SCHEMA).write.mode("append") \
+        .parquet(join_path(output_path, "_batches"))
 
 
 def run_feed_stream(spark: SparkSession, source_dir: str, name: str, parse: Callable[[DataFrame], DataFrame],
@@ -47,7 +66,7 @@ def run_feed_stream(spark: SparkSession, source_dir: str, name: str, parse: Call
     """Starts the parsing stream of one call table; returns the running query."""
     stream = read_call_stream(spark, source_dir, name, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, _batch: append_new_calls(df, output_path, parse))
+        stream.writeStream.foreachBatch(lambda df, batch_id: append_new_calls(df, batch_id, output_path, parse))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -68,11 +87,10 @@ def _run_to_end(spark: SparkSession, source_dir: str, name: str, parse: Callable
     output = join_path(work, "parsed")
     query = run_feed_stream(spark, source_dir, name, parse, output, join_path(work, "checkpoint"))
     query.awaitTermination()
-    try:
-        return spark.read.parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], parse(spark.createDataFrame([], read_call_stream(
-            spark, source_dir, name).schema)).schema)
+    rows = parsed_rows(spark, output)
+    if rows is None:
+        return parse(spark.createDataFrame([], read_call_stream(spark, source_dir, name).schema))
+    return rows
 
 
 def fixture_feed_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -23,11 +23,16 @@ from touchline.sources.tables import TABLE_SCHEMAS, Tables
 _CALL_COLUMNS = {name: [f.name for f in TABLE_SCHEMAS[name].fields] for name in ("fixture_calls", "stat_calls")}
 
 
-def _calls_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Both call tables as one stream, tagged by table."""
-    fixtures = read_call_stream(spark, source_dir, "fixture_calls", max_files_per_trigger) \
+def _calls_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both call tables as one stream, tagged by table.
+
+    A micro-batch takes every file there is: with a limit, files of the two
+    tables would be paired whatever their dates, and a statistics call could
+    run before the fixtures call that supplies its match.
+    """
+    fixtures = read_call_stream(spark, source_dir, "fixture_calls") \
         .withColumn("_table", F.lit("fixture_calls"))
-    stats = read_call_stream(spark, source_dir, "stat_calls", max_files_per_trigger) \
+    stats = read_call_stream(spark, source_dir, "stat_calls") \
         .withColumn("_table", F.lit("stat_calls"))
     return fixtures.unionByName(stats, allowMissingColumns=True)
 
@@ -44,8 +49,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, store: Store, mart_dir: str,
     report.write.mode("append").parquet(report_dir)
 
 
-def start_daily_refresh(spark: SparkSession, source_dir: str, work_dir: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
+def start_daily_refresh(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True):
     """Starts the refresh stream over ``source_dir``'s call tables; the store,
     marts, check reports and stream checkpoint live under ``work_dir``."""
     t = Tables(spark, source_dir)
@@ -53,7 +57,7 @@ def start_daily_refresh(spark: SparkSession, source_dir: str, work_dir: str,
     store.create_if_absent(t.teams, t.matches, t.match_stats)
     mart_dir, report_dir = join_path(work_dir, "marts"), join_path(work_dir, "check_reports")
     writer = (
-        _calls_stream(spark, source_dir, max_files_per_trigger).writeStream
+        _calls_stream(spark, source_dir).writeStream
         .foreachBatch(lambda df, batch_id: refresh_batch(df, batch_id, store, mart_dir, report_dir))
         .option("checkpointLocation", join_path(work_dir, "checkpoint"))
     )
