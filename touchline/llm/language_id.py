@@ -30,7 +30,7 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
                        docs_per_language: int = 200, dictionary_bytes: int = 96_000) -> dict[str, bytes]:
     """Raw dictionary content per language, from at most ``docs_per_language`` documents each.
 
-    Documents are drawn by a hash of their id. Rows with a null label or an
+    The most frequent language comes first. Documents are drawn by a hash of their id. Rows with a null label or an
     empty text teach nothing.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)) \
@@ -41,10 +41,10 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     few = rows.join(counts, "lang") \
         .where(chance <= F.lit(2.0 * docs_per_language + 20) / F.col("count"))
     ranked = few.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
-    taken = ranked.where(F.col("_rank") <= docs_per_language).select("lang", "_rank", "text").collect()
+    taken = ranked.where(F.col("_rank") <= docs_per_language).select("lang", "count", "_rank", "text").collect()
     excerpt = max(200, 4 * dictionary_bytes // docs_per_language)  # so that no long document fills a dictionary
     out: dict[str, bytes] = {}
-    for lang in sorted({r.lang for r in taken}):
+    for _, lang in sorted({(-r["count"], r.lang) for r in taken}):
         texts = [r.text[:excerpt] for r in sorted((r for r in taken if r.lang == lang), key=lambda r: -r._rank)]
         out[lang] = "\n".join(texts).lower().encode()[-dictionary_bytes:]
     return out
@@ -67,7 +67,9 @@ class CompressionClassifier:
             return UNKNOWN, 0.0, False
         text = text.lower()
         blocks = [text[i:i + BLOCK_CHARS].encode() for i in range(0, len(text), BLOCK_CHARS)]
-        sizes = sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in self.coders.items())
+        # A stable sort: texts too short to tell apart fall to the language learned first, the most frequent.
+        sizes = sorted(((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in self.coders.items()),
+                       key=lambda s: s[0])
         if len(sizes) == 1:
             return sizes[0][1], 1.0, True
         margin = 1 - sizes[0][0] / sizes[1][0]
