@@ -38,7 +38,8 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     counts = rows.groupBy("lang").count()
     # A hash in 0..1 thins each language to about twice the wanted documents before any ranking.
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    few = rows.join(counts, "lang") \
+    # One small row per language: broadcast, so that texts are thinned where they lie.
+    few = rows.join(F.broadcast(counts), "lang") \
         .where(chance <= F.lit(2.0 * docs_per_language + 20) / F.col("count"))
     ranked = few.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
     taken = ranked.where(F.col("_rank") <= docs_per_language).select("lang", "count", "_rank", "text").collect()
