@@ -12,7 +12,7 @@ import os
 from functools import lru_cache
 
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000  # about 200 MB per worker process
 
 
 def default_tokenizer() -> str:
@@ -54,16 +54,14 @@ class WordEncoder:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split) - cache.keys() if split else set()
         stems = {word: self._stem(word) for word in new}
-        needed = list({stem for stem, _ in stems.values()})
-        ids = dict(zip(needed, self._encode(needed)))
-        fresh = {word: ids[stem] + mark for word, (stem, mark) in stems.items()}
-        room = self.cached_words - len(cache)
-        if room >= len(fresh):
-            cache.update(fresh)
-            look = cache
-        else:
-            look = cache | fresh
-        return [b"".join(map(look.__getitem__, words)) + tail for words in split]
+        needed = list({stem for stem, _ in stems.values()} - cache.keys())
+        cache.update(zip(needed, self._encode(needed)))
+        cache.update((word, cache[stem] + mark) for word, (stem, mark) in stems.items())
+        ids = [b"".join(map(cache.__getitem__, words)) + tail for words in split]
+        if len(cache) > self.cached_words:  # the words seen first, mostly the frequent ones, stay
+            for word in {*new, *needed}:
+                del cache[word]
+        return ids
 
 
 @lru_cache(maxsize=2)
