@@ -325,10 +325,10 @@ def empty_stat_results(stat_calls: DataFrame) -> DataFrame:
     """
     calls = (
         classify_stat_calls(stat_calls.select("call_id", "match_id", "requested_at", "http_status", "body"))
-        .where(F.col("ok") & F.col("match_id").isNotNull())
         .select("call_id", "match_id", "requested_at",
-                (F.coalesce(F.size("response"), F.lit(-1)) > 0).alias("has_rows"))
+                F.when(F.col("ok"), F.coalesce(F.size("response"), F.lit(-1)) > 0).alias("has_rows"))
     )
+    # A failed call's ``has_rows`` is NULL and counts nowhere; a filter on it would parse each body again.
     return (
         calls.groupBy("match_id")
         .agg(
@@ -336,6 +336,6 @@ def empty_stat_results(stat_calls: DataFrame) -> DataFrame:
             F.max(F.when(~F.col("has_rows"), F.col("requested_at"))).alias("last_requested_at"),
             F.max(F.col("has_rows").cast("int")).alias("any_rows"),
         )
-        .where((F.col("any_rows") == 0) & (F.col("empty_calls") > 0))
+        .where(F.col("match_id").isNotNull() & (F.col("any_rows") == 0) & (F.col("empty_calls") > 0))
         .select("match_id", "empty_calls", "last_requested_at")
     )

@@ -130,12 +130,12 @@ def stats_with_team(match_stats: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def _scaled_sum(column: str) -> Column:
+def scaled_sum(column: str) -> Column:
     """Sum of a metric times 100 as an exact integer (two decimal places)."""
     return (F.sum(F.col(column)) * 100).cast("decimal(38,0)")
 
 
-def _mean_from(scaled_sum: str, count: str) -> Column:
+def mean_from(scaled_sum: str, count: str) -> Column:
     """Exact mean from a sum times 100 and a count, half away from zero, 1 place.
 
     Integer arithmetic only, so no intermediate rounding can move a mean
@@ -159,7 +159,7 @@ def team_stats(match_stats: DataFrame, teams: DataFrame) -> DataFrame:
     """
     per_id = match_stats.where(F.col("team_id").isNotNull()).groupBy("team_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[_scaled_sum(src).alias(f"s_{src}") for _, src in TEAM_MEANS],
+        *[scaled_sum(src).alias(f"s_{src}") for _, src in TEAM_MEANS],
         *[F.count(src).alias(f"n_{src}") for _, src in TEAM_MEANS],
         *[F.sum(src).alias(f"t_{src}") for _, src in TEAM_TOTALS],
     )
@@ -172,6 +172,6 @@ def team_stats(match_stats: DataFrame, teams: DataFrame) -> DataFrame:
     return per_name.select(
         "team_name",
         F.col("matches_with_stats").cast("bigint").alias("matches_with_stats"),
-        *[_mean_from(f"s_{src}", f"n_{src}").alias(out) for out, src in TEAM_MEANS],
+        *[mean_from(f"s_{src}", f"n_{src}").alias(out) for out, src in TEAM_MEANS],
         *[F.col(out).cast("bigint").alias(out) for out, _ in TEAM_TOTALS],
     )

@@ -71,24 +71,22 @@ MART_CHECKS: list[Check] = [
 ]
 
 
-def _failures(df: DataFrame, check: Check) -> DataFrame:
-    c = F.col(check.column_name)
-    if check.check_name == "not_null":
-        counted = df.agg(F.count_if(c.isNull()).alias("failures"))
-    elif check.check_name == "unique":
-        repeated = df.where(c.isNotNull()).groupBy(c).count().where(F.col("count") > 1)
-        counted = repeated.agg(F.count(F.lit(1)).alias("failures"))
+def _null_failures(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """NULL rows of all listed columns of one model, in one scan."""
+    return check_not_null(df, [check.column_name for check in checks]).select(
+        "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures"))
+
+
+def _value_failures(df: DataFrame, check: Check) -> DataFrame:
+    """Distinct values of one column that break a ``unique`` or ``accepted_values`` check."""
+    if check.check_name == "unique":
+        failing = check_unique(df, check.column_name)
     elif check.check_name == "accepted_values":
-        outside = df.where(c.isNotNull() & ~c.isin(list(check.accepted))).select(c).distinct()
-        counted = outside.agg(F.count(F.lit(1)).alias("failures"))
+        failing = check_accepted_values(df, check.column_name, list(check.accepted))
     else:
         raise ValueError(f"unknown check {check.check_name}")
-    return counted.select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.column_name).alias("column_name"),
-        F.lit(check.check_name).alias("check_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
+    return failing.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(check.column_name).alias("column_name"), F.lit(check.check_name).alias("check_name"), "failures")
 
 
 def mart_checks(models: dict[str, DataFrame], checks: list[Check] = MART_CHECKS) -> DataFrame:
@@ -99,7 +97,13 @@ def mart_checks(models: dict[str, DataFrame], checks: list[Check] = MART_CHECKS)
     Failures count distinct repeated values for ``unique``, NULL rows for
     ``not_null`` and distinct values outside the list for ``accepted_values``.
     """
-    parts = [_failures(models[check.model], check) for check in checks]
+    parts = []
+    for model in dict.fromkeys(check.model for check in checks):
+        own = [check for check in checks if check.model == model]
+        nulls = [check for check in own if check.check_name == "not_null"]
+        found = [_null_failures(models[model], nulls)] if nulls else []
+        found += [_value_failures(models[model], check) for check in own if check not in nulls]
+        parts += [part.select(F.lit(model).alias("model"), "column_name", "check_name", "failures") for part in found]
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

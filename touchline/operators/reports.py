@@ -151,3 +151,19 @@ def team_comparison(team_stats: DataFrame, team_a: str | None = None, team_b: st
         for order, metric in enumerate(TEAM_COMPARISON_METRICS, start=1)
     ]
     return chosen.select("slot", "team_name", F.inline(F.array(*rows)))
+
+
+def chart_points(team_stats: DataFrame, match_details: DataFrame) -> DataFrame:
+    """Every point of the team, match and comparison charts as one table; NULL values keep their point."""
+    def points(chart: str, df: DataFrame, match_id: Column, side: Column, position: str) -> DataFrame:
+        return df.select(F.lit(chart).alias("chart"), "metric", match_id.cast("bigint").alias("match_id"),
+                         side.cast("string").alias("side"), F.col(position).cast("int").alias("position"),
+                         "team_name", F.col("value").cast("decimal(12,2)").alias("value"))
+
+    none = F.lit(None)
+    out = points("match", match_comparison(match_details), F.col("match_id"), F.col("side"), "metric_order").unionByName(
+        points("comparison", team_comparison(team_stats), none, F.col("slot"), "metric_order"))
+    for metric in RANKABLE_METRICS:
+        ranked = team_ranking(team_stats, metric).withColumn("metric", F.lit(metric))
+        out = out.unionByName(points("team", ranked, none, none, "position"))
+    return out

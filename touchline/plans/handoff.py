@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.values import parse_kickoff
 from touchline.operators import feeds
 from touchline.operators.ordered_load import LoadInput, ordered_load
-from touchline.plans.load import Store, checkpointed
+from touchline.plans.load import LOG_COLUMNS, Store, checkpointed
 from touchline.session import join_path, new_work_dir
 from touchline.sources import handoff as files
 from touchline.sources.tables import Tables
@@ -98,56 +98,90 @@ def export_daily_handoffs(spark: SparkSession, source_dir: str, directory: str)
     return fixtures_path, stats_path
 
 
-def handoff_store_load(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                       loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Loads each landed date's pair of hand-off files as one batch, in date order.
+def landed_days(t: Tables) -> DataFrame:
+    """Every landed date as ``unit``, also a day whose files hold nothing."""
+    days = t.fixture_calls.select("landed_at").unionByName(t.stat_calls.select("landed_at"))
+    return days.select(F.col("landed_at").cast("date").alias("unit")).where(F.col("unit").isNotNull()).distinct()
 
-    The store is created from ``source_dir``'s tables. A day whose candidate
-    rows violate a constraint or a foreign key adds nothing. Returns one row
-    per date and table: rows added (0 when rejected) and whether the day was
-    accepted.
-    """
-    work = work_dir or new_work_dir(spark, "handoff-load")
-    fixtures_path, stats_path = export_daily_handoffs(spark, source_dir, work)
-    t = Tables(spark, source_dir)
-    store = Store(spark, join_path(work, "store"))
-    store.create_if_absent(t.teams, t.matches, t.match_stats)
 
-    fixtures = files.read_fixture_handoff(spark, fixtures_path).select(
-        "*", F.col("batch_date").cast("date").alias("unit"), parse_kickoff(F.col("date")).alias("kickoff"))
-    stats_records = files.read_stats_handoff(spark, stats_path)
-    stats = typed_stats(stats_records.withColumn("unit", F.col("batch_date").cast("date")),
-                        ["unit", "call_id", "position", "match_id", "team_id", "team_name"])
-    # Every landed date is a batch, also a day whose files hold nothing.
-    landed = t.fixture_calls.select(F.col("landed_at").cast("date").alias("unit")).unionByName(
-        t.stat_calls.select(F.col("landed_at").cast("date").alias("unit")))
-    units = checkpointed(landed.where(F.col("unit").isNotNull()).distinct())
+def load_handoffs(store: Store, fixtures_path: str, stats_path: str, days: DataFrame,
+                  loaded_at: dt.datetime | None = None) -> str | None:
+    """Loads the hand-off files of each date in ``days`` as one batch, in date order.
+
+    Dates in the store's log, accepted or rejected, are passed over and their
+    files are not read. A date whose candidate rows violate a constraint or a
+    foreign key adds nothing. Returns the name of the run, None if no date
+    was left to load.
+    """
+    spark = store.spark
+    # The store's log keys a day by its yyyymmdd number.
+    numbered = days.withColumn("call_id", F.date_format("unit", "yyyyMMdd").cast("bigint"))
+    units = checkpointed(numbered.join(store.applied_calls(), "call_id", "left_anti"))
+    pending = [row.unit for row in units.select("unit").collect()]  # at most one per calendar date
+    if not pending:
+        return None
+    day = F.col("batch_date").cast("date")
+    # The many small files are read and parsed once, not in every step of the load.
+    fixtures = checkpointed(files.read_fixture_handoff(spark, fixtures_path).where(day.isin(pending)).select(
+        "*", day.alias("unit"), parse_kickoff(F.col("date")).alias("kickoff")))
+    stats = checkpointed(typed_stats(
+        files.read_stats_handoff(spark, stats_path).where(day.isin(pending)).withColumn("unit", day),
+        ["unit", "call_id", "position", "match_id", "team_id", "team_name"]))
     outcome = ordered_load(
-        LoadInput(units=units, fixtures=fixtures, stats=stats, teams=store.table("teams"),
+        LoadInput(units=units.select("unit"), fixtures=fixtures, stats=stats, teams=store.table("teams"),
                   matches=store.table("matches"), match_stats=store.table("match_stats")),
         checkpointed,
     )
-    added = [
-        getattr(outcome, f"{table}_added").groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("table_name", F.lit(name))
-        for table, name in (("teams", "teams"), ("matches", "matches"), ("stats", "match_stats"))
-    ]
-    counts = added[0].unionByName(added[1]).unionByName(added[2])
-    grid = outcome.accepted.select(
-        "unit", "accepted",
-        F.explode(F.array(F.lit("teams"), F.lit("matches"), F.lit("match_stats"))).alias("table_name"),
-    )
-    result = checkpointed(grid.join(counts, ["unit", "table_name"], "left").select(
-        F.col("unit").alias("batch_date"), "table_name",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"), "accepted",
-    ))
+    log = outcome.accepted.join(units, "unit")
+    for table in ("teams", "matches", "stats"):
+        added = getattr(outcome, f"{table}_added").groupBy("unit").agg(F.count(F.lit(1)).alias(f"{table}_added"))
+        log = log.join(added, "unit", "left")
     stamp = F.lit((loaded_at or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
-    day_number = F.date_format("unit", "yyyyMMdd").cast("bigint").alias("added_by")
-    # The store's log keys a day by its yyyymmdd number.
-    log = result.groupBy(F.date_format("batch_date", "yyyyMMdd").cast("bigint").alias("call_id")).agg(
-        F.first("accepted").alias("accepted"),
-        *[F.sum(F.when(F.col("table_name") == n, F.col("rows_added"))).alias(alias)
-          for n, alias in (("teams", "teams_added"), ("matches", "matches_added"), ("match_stats", "stats_added"))],
-    )
-    store.commit(outcome, log, stamp, units.select("unit", day_number))
-    return result
+    return store.commit(outcome, checkpointed(log.select(*LOG_COLUMNS).fillna(0)), stamp,
+                        units.select("unit", F.col("call_id").alias("added_by")))
+
+
+def _handoff_store(spark: SparkSession, source_dir: str, work: str) -> Store:
+    t = Tables(spark, source_dir)
+    store = Store(spark, join_path(work, "store"))
+    store.create_if_absent(t.teams, t.matches, t.match_stats)
+    return store
+
+
+def _logged_day() -> Column:
+    return F.to_date(F.col("call_id").cast("string"), "yyyyMMdd").alias("batch_date")
+
+
+def handoff_store_load(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                       loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Loads each landed date's pair of hand-off files as one batch, in date order.
+
+    The store is created from ``source_dir``'s tables; on an existing one only
+    dates not yet in its log are loaded. Returns one row per logged date and
+    table: rows added (0 when rejected) and whether the day was accepted.
+    """
+    work = work_dir or new_work_dir(spark, "handoff-load")
+    store = _handoff_store(spark, source_dir, work)
+    load_handoffs(store, *export_daily_handoffs(spark, source_dir, work), landed_days(Tables(spark, source_dir)),
+                  loaded_at)
+    tables = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(column).alias("rows_added")) for name, column in
+                       (("teams", "teams_added"), ("matches", "matches_added"), ("match_stats", "stats_added"))])
+    return store.log().select(_logged_day(), "accepted", F.inline(tables)) \
+        .select("batch_date", "table_name", "rows_added", "accepted")
+
+
+def handoff_load_resume(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                        stop_date: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Loads the hand-off files up to ``stop_date``, then resumes with all of them.
+
+    Returns the store's log, one row per date, with the run that handled it.
+    """
+    work = work_dir or new_work_dir(spark, "handoff-load")
+    store = _handoff_store(spark, source_dir, work)
+    paths = export_daily_handoffs(spark, source_dir, work)
+    days = landed_days(Tables(spark, source_dir))
+    first = load_handoffs(store, *paths, days.where(F.col("unit") <= F.lit(stop_date)))
+    load_handoffs(store, *paths, days)
+    return store.log(of_run=first or "").select(
+        _logged_day(), F.when(F.col("of_run"), 1).otherwise(2).alias("run"),
+        "accepted", "teams_added", "matches_added", "stats_added")

@@ -4,7 +4,8 @@
 
 Jobs whose purpose is to publish something (parsed feeds, marts) write it
 under ``output_dir`` (by default a new folder under the session's checkpoint
-folder) and return what they wrote, read back.
+folder) and return what they wrote, read back. Reports read the marts stored
+under ``mart_dir`` if one is given, and then no other table.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from touchline.operators import candidates as c
 from touchline.operators import feeds
 from touchline.operators import marts as mo
 from touchline.operators import quality as q
+from touchline.operators import quota
 from touchline.operators import reports as r
-from touchline.plans.marts import Models, build_models, materialize_marts, publish_staging_views
+from touchline.operators import seasons
+from touchline.plans.marts import Models, build_models, materialize_marts, publish_staging_views, read_mart
 from touchline.session import new_work_dir
 from touchline.sources.tables import Tables
 
@@ -42,6 +45,11 @@ def _models(spark: SparkSession, source_dir: str, draw_label: str = schema.DRAW_
     return build_models(t.teams, t.matches, t.match_stats, draw_label)
 
 
+def _mart(spark: SparkSession, source_dir: str, name: str, mart_dir: str | None) -> DataFrame:
+    """The stored mart under ``mart_dir``; without one, the mart as the tables would give it now."""
+    return read_mart(spark, mart_dir, name) if mart_dir else getattr(_models(spark, source_dir), name)
+
+
 # Calls and feeds ---------------------------------------------------------------
 
 def call_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +152,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incoming matches and statistics, over all calls, without a parent."""
     t = Tables(spark, source_dir)
     fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
-    stats = feeds.stats_feed(t.stat_calls)
+    stats = _pinned(feeds.stats_feed(t.stat_calls))
     return c.foreign_key_violations(
         c.team_candidates(fixtures, t.teams), c.match_candidates(fixtures, t.matches),
         c.stats_candidates(stats, t.match_stats), t.teams, t.matches,
@@ -249,52 +257,101 @@ def check_accepted_values(spark: SparkSession, source_dir: str, table: str = "ma
 
 # Reports ------------------------------------------------------------------------
 
-def teams_by_possession(spark: SparkSession, source_dir: str) -> DataFrame:
+def teams_by_possession(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The team mart in the team view's order, with positions."""
-    return r.teams_by_possession(_models(spark, source_dir).team_stats)
+    return r.teams_by_possession(_mart(spark, source_dir, "team_stats", mart_dir))
 
 
-def team_ranking(spark: SparkSession, source_dir: str, metric: str = "avg_possession") -> DataFrame:
+def team_ranking(spark: SparkSession, source_dir: str, metric: str = "avg_possession",
+                 mart_dir: str | None = None) -> DataFrame:
     """Teams ranked ascending by one mean."""
-    return r.team_ranking(_models(spark, source_dir).team_stats, metric)
+    return r.team_ranking(_mart(spark, source_dir, "team_stats", mart_dir), metric)
 
 
-def stats_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def stats_coverage(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Total statistics rows behind the ranking."""
-    return r.stats_coverage(_models(spark, source_dir).team_stats)
+    return r.stats_coverage(_mart(spark, source_dir, "team_stats", mart_dir))
 
 
-def match_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def match_options(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The match picker: detailed matches, newest first, with labels."""
-    return r.match_options(_models(spark, source_dir).match_details)
+    return r.match_options(_mart(spark, source_dir, "match_details", mart_dir))
 
 
-def latest_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_match(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The newest detailed match."""
-    return r.latest_match(_models(spark, source_dir).match_details)
+    return r.latest_match(_mart(spark, source_dir, "match_details", mart_dir))
 
 
-def match_lookup(spark: SparkSession, source_dir: str, match_id: int | None = None) -> DataFrame:
+def match_lookup(spark: SparkSession, source_dir: str, match_id: int | None = None,
+                 mart_dir: str | None = None) -> DataFrame:
     """The detail row of one match, by default the newest."""
-    return r.match_lookup(_models(spark, source_dir).match_details, match_id)
+    return r.match_lookup(_mart(spark, source_dir, "match_details", mart_dir), match_id)
 
 
-def match_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def match_comparison(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Both sides of every detailed match over five metrics, long form."""
-    return r.match_comparison(_models(spark, source_dir).match_details)
+    return r.match_comparison(_mart(spark, source_dir, "match_details", mart_dir))
 
 
-def match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def match_summary(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Score line and caption of every detailed match."""
-    return r.match_summary(_models(spark, source_dir).match_details)
+    return r.match_summary(_mart(spark, source_dir, "match_details", mart_dir))
 
 
-def team_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_options(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The team picker with the default pair marked."""
-    return r.team_options(_models(spark, source_dir).team_stats)
+    return r.team_options(_mart(spark, source_dir, "team_stats", mart_dir))
 
 
 def team_comparison(spark: SparkSession, source_dir: str, team_a: str | None = None,
-                    team_b: str | None = None) -> DataFrame:
+                    team_b: str | None = None, mart_dir: str | None = None) -> DataFrame:
     """Two teams side by side over five overall means."""
-    return r.team_comparison(_models(spark, source_dir).team_stats, team_a, team_b)
+    return r.team_comparison(_mart(spark, source_dir, "team_stats", mart_dir), team_a, team_b)
+
+
+def publish_charts(spark: SparkSession, mart_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes every point of the three charts, read from the stored marts alone."""
+    teams, details = read_mart(spark, mart_dir, "team_stats"), read_mart(spark, mart_dir, "match_details")
+    return _write_table(r.chart_points(teams, details), output_dir, "charts")
+
+
+def dashboard_charts(spark: SparkSession, source_dir: str, mart_dir: str | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """Rebuilds the marts, then publishes the charts from what was stored."""
+    folder = mart_dir or new_work_dir(spark, "marts")
+    materialize_marts(spark, _models(spark, source_dir), folder)
+    return publish_charts(spark, folder, output_dir)
+
+
+# Seasons and quota ----------------------------------------------------------------
+
+def league_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standings per league and season from the newest listing of each fixture."""
+    t = Tables(spark, source_dir)
+    calls = t.fixture_calls.withColumn("request_season", F.col("season"))
+    listings = _pinned(feeds.fixture_listings(calls, ["league_id", "request_season", "requested_at"]))
+    return seasons.league_table(listings, t.teams.select("team_id", "team_name").unionByName(c.new_teams(listings, t.teams)))
+
+
+def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Results and mean statistics of each team over its last five matches, at every finished match."""
+    t = Tables(spark, source_dir)
+    return seasons.team_form(t.matches, t.match_stats)
+
+
+def match_store_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                        mart_dir: str | None = None) -> DataFrame:
+    """Writes the stored matches brought up to date, and rebuilds both match marts from them."""
+    t = Tables(spark, source_dir)
+    listings = feeds.fixture_listings(t.fixture_calls, ["requested_at"])
+    matches = _write_table(seasons.refreshed_matches(t.matches, listings), output_dir, "matches")
+    materialize_marts(spark, build_models(t.teams, matches.drop("updated"), t.match_stats),
+                      mart_dir or new_work_dir(spark, "marts"), ("match_results", "match_details"))
+    return matches
+
+
+def quota_usage(spark: SparkSession, source_dir: str, daily_quota: int = 100) -> DataFrame:
+    """Daily use of the API quota, and the requests that were in vain."""
+    t = Tables(spark, source_dir)
+    return quota.quota_usage(_pinned(quota.call_results(t.fixture_calls, t.stat_calls)), daily_quota)

@@ -24,7 +24,8 @@ _SOURCES = {"fixture_feed": "fixture_feed.cte", "stats_feed": "stats_feed.cte"}
 _READS_SOURCES = {
     name: ["fixture_feed"]
     for name in ("fixture_feed_ingest", "fixture_feed_stream", "round_fixtures", "fixture_handoff_export",
-                 "fixture_handoff_read", "new_teams", "new_matches", "stats_fetch_plan", "ingest_counts")
+                 "fixture_handoff_read", "new_teams", "new_matches", "stats_fetch_plan", "ingest_counts",
+                 "league_table", "match_store_refresh")
 }
 _READS_SOURCES.update({name: ["stats_feed"] for name in (
     "stats_feed_ingest", "stats_feed_stream", "new_match_stats", "stats_handoff_read", "stats_handoff_export")})
@@ -41,6 +42,7 @@ _READS_MARTS = {
     "match_lookup": ["match_details"],
     "match_comparison": ["match_details"],
     "match_summary": ["match_details"],
+    "dashboard_charts": ["match_details", "team_stats"],
     "mart_checks": ["match_results", "match_details", "team_stats"],
 }
 
