@@ -3,13 +3,15 @@
 Team names and bodies in the built cases are made up for the tests.
 """
 
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline import schema
 from touchline.operators import feeds
-from touchline.plans import load
+from touchline.plans import handoff, load
 from touchline.session import new_work_dir
 from touchline.sources.tables import Tables
 
@@ -195,9 +197,7 @@ def test_smallest_tables_match_sequential_load(spark, sf0001):
 
 def test_daily_handoff_load_matches_sequential_load(spark, sf0001):
     from touchline.functions.values import parse_kickoff
-    from touchline.plans import handoff
     from touchline.sources import handoff as files
-    from pyspark.sql import functions as F
 
     work = new_work_dir(spark, "test-handoff-load")
     result = handoff.handoff_store_load(spark, sf0001, work)
@@ -216,3 +216,38 @@ def test_daily_handoff_load_matches_sequential_load(spark, sf0001):
         unit_key="batch_date",
     )
     assert {d: (v["teams"][0], v["teams"][1], v["matches"][1], v["match_stats"][1]) for d, v in got.items()} == expected
+
+
+def test_handoff_load_resumes_where_it_stopped(spark, built_dir, tmp_path):
+    source = str(tmp_path / "tables")
+    for name in ("fixture_calls", "stat_calls", "teams", "matches", "match_stats"):
+        rows = spark.read.parquet(f"{built_dir}/{name}.parquet")
+        if "call_id" in rows.columns:  # two calls a day, from the 25th on
+            rows = rows.withColumn("landed_at", F.expr("date_add(date'2024-06-25', int(call_id / 2))").cast("timestamp_ntz"))
+        rows.write.parquet(f"{source}/{name}.parquet")
+
+    def outcome(rows):
+        return {r.batch_date: (r.accepted, r.teams_added, r.matches_added, r.stats_added) for r in rows}
+
+    work = str(tmp_path / "resumed")
+    log = handoff.handoff_load_resume(spark, source, work).collect()
+    assert len(log) == 10 and {r.accepted for r in log} == {True, False}
+    assert all(r.run == (1 if r.batch_date <= dt.date(2024, 6, 30) else 2) for r in log)
+    runs = load.Store(spark, f"{work}/store").finished_runs().count()
+    assert handoff.handoff_store_load(spark, source, work).count() == 30  # a third run finds nothing to do
+    assert load.Store(spark, f"{work}/store").finished_runs().count() == runs
+    at_once = handoff.handoff_load_resume(spark, source, stop_date=dt.date(2024, 1, 1)).collect()
+    assert outcome(at_once) == outcome(log) and {r.run for r in at_once} == {2}
+
+
+def test_only_pending_calls_are_read_again(spark, built_dir, tmp_path):
+    t = Tables(spark, built_dir)
+    store = load.Store(spark, str(tmp_path / "store"))
+    store.create_if_absent(t.teams, t.matches, t.match_stats)
+    late = F.col("call_id") == 2  # lands after calls with greater ids
+    load.load_calls(spark, t.fixture_calls, t.stat_calls.where(~late), store)
+    # Bodies that would fail the load if any but the late one were parsed.
+    guarded = [calls.withColumn("body", F.when(late, F.col("body")).otherwise(F.raise_error(F.lit("read again"))))
+               for calls in (t.fixture_calls, t.stat_calls)]
+    assert [r.call_id for r in load.load_calls(spark, *guarded, store).collect()] == [2]
+    assert store.seen_calls().count() == 18
