@@ -127,6 +127,16 @@ def test_stat_entries_audit(spark):
     ]
 
 
+def test_stat_entries_keep_numbers_as_written(spark):
+    values = ["3.0", "4.50", "1e1", '"3.0"', '" 57.50 %"', '"%"', "null"]
+    entries = ", ".join(f'{{"type": "Fouls", "value": {value}}}' for value in values)
+    body = f'{{"response": [{{"team": {{"id": 1, "name": "Alder"}}, "statistics": [{entries}]}}]}}'
+    rows = sorted(feeds.stat_entries(calls_frame(spark, [(2, 77, 200, body)], stats=True)).collect(),
+                  key=lambda r: r.entry)
+    assert [(r.raw, r.cleaned) for r in rows] == [
+        ("3.0", "3.0"), ("4.50", "4.50"), ("1e1", "1e1"), ("3.0", "3.0"), (" 57.50 %", "57.5"), ("%", None), (None, None)]
+
+
 def test_empty_stat_results(spark):
     empty = json.dumps({"errors": [], "response": []})
     full = stat_body((1, "Alder", [("Fouls", 4)]))

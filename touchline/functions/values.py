@@ -25,11 +25,9 @@ _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 NULL_KIND, TEXT_KIND, NUMBER_KIND, OTHER_KIND = 0, 1, 2, 3
 
 
-def variant_text(value: Column) -> Column:
-    """The value as JSON text: numbers as Spark prints them, strings unquoted."""
-    return F.when(
-        F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")
-    ).otherwise(F.when(~F.is_variant_null(value), F.to_json(value)))
+def percent_number(text: Column) -> Column:
+    """The number in a text such as ``57.5%``; NULL if what remains without '%' is none."""
+    return F.trim(F.replace(text, F.lit("%"), F.lit(""))).try_cast(_WORK_DECIMAL)
 
 
 def clean_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -66,9 +64,7 @@ def clean_values(df: DataFrame, columns: list[str]) -> DataFrame:
         F.coalesce(F.col(f"{c}__raw_text").endswith("%"), F.lit(False)).alias(f"{c}__percent") for c in columns
     ])
     step5 = step4.select("*", *[
-        F.when(F.col(f"{c}__percent"),
-               F.trim(F.replace(F.col(f"{c}__raw_text"), F.lit("%"), F.lit(""))).try_cast(_WORK_DECIMAL))
-        .alias(f"{c}__percent_number")
+        F.when(F.col(f"{c}__percent"), percent_number(F.col(f"{c}__raw_text"))).alias(f"{c}__percent_number")
         for c in columns
     ])
     step6 = step5.select("*", *[x for c in columns for x in (
@@ -134,16 +130,6 @@ def match_winner(home_team: Column, away_team: Column, home_goals: Column, away_
     )
 
 
-def rounded_mean(column: str | Column) -> Column:
-    """Exact mean of the non-NULL values, rounded half away from zero to 1 place.
-
-    The input is widened first: averaging a DECIMAL(5,2) directly keeps only
-    six places in the running mean, which can move a true x.x5 to the wrong side.
-    """
-    col = F.col(column) if isinstance(column, str) else column
-    return F.round(F.avg(col.cast("decimal(20,10)")), 1).cast("decimal(12,1)")
-
-
 def text_or_unknown(value: Column) -> Column:
     """Value as text for labels, '?' when NULL."""
     return F.coalesce(value.cast("string"), F.lit("?"))

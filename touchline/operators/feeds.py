@@ -20,11 +20,13 @@ from touchline.functions.values import (
     clean_values,
     convert_cleaned,
     parse_kickoff,
+    percent_number,
     plain_decimal_text,
-    variant_text,
 )
 
 _CORRUPT = "_corrupt_record"
+# A member "value" holding a valid JSON number. Inside a string its quotes would be escaped.
+_NUMBER_VALUE = r'"value"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
@@ -77,9 +79,9 @@ def classify_fixture_calls(fixture_calls: DataFrame) -> DataFrame:
     return _classified(fixture_calls, schema.FIXTURES_BODY)
 
 
-def classify_stat_calls(stat_calls: DataFrame) -> DataFrame:
+def classify_stat_calls(stat_calls: DataFrame, body_schema: str = schema.STATS_BODY) -> DataFrame:
     """Landed statistics calls with ``ok``, ``error_code`` and parsed ``response``."""
-    return _classified(stat_calls, schema.STATS_BODY)
+    return _classified(stat_calls, body_schema)
 
 
 def classify_calls(calls: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ STAT_COLUMNS = ["call_id", "position", "match_id", "team_id", "team_name",
 
 
 def stat_elements(stat_calls: DataFrame, keep: list[str] | None = None,
-                  with_empty_calls: bool = False) -> DataFrame:
+                  with_empty_calls: bool = False, body_schema: str = schema.STATS_BODY) -> DataFrame:
     """One row per team element of each ok statistics call (copies kept).
 
     ``match_id`` comes from the request row, not the body. Columns:
@@ -198,7 +200,7 @@ def stat_elements(stat_calls: DataFrame, keep: list[str] | None = None,
     """
     extra = [F.col(c) for c in (keep or [])]
     exploded = (
-        classify_stat_calls(stat_calls)
+        classify_stat_calls(stat_calls, body_schema)
         .select("call_id", "ok", "match_id", *extra, F.posexplode_outer("response").alias("position", "e"))
         .where(F.col("position").isNotNull() | (F.col("ok") & F.lit(with_empty_calls)))
     )
@@ -285,33 +287,30 @@ def stat_entries(stat_calls: DataFrame) -> DataFrame:
     One row per entry whose label is one of the twelve kept labels; ``wins``
     is true for the last entry of its label within the team element, the one
     the typed row uses. ``cleaned`` prints a cleaned percentage plainly
-    (58, 57.5); other values equal ``raw``.
+    (58, 57.5); other values equal ``raw``, where numbers read as they were
+    written (3.0, 4.50, 1e1).
     """
     labels = F.create_map(*[x for label, name, _ in schema.STAT_METRICS for x in (F.lit(label), F.lit(name))])
-    elements = stat_elements(stat_calls).dropDuplicates(["call_id", "position"])
+    # The parser would print 4.50 as 4.5, so numbers are put in quotes before it reads them.
+    quoted = stat_calls.withColumn("body", F.regexp_replace("body", _NUMBER_VALUE, '"value":"$1"'))
+    elements = stat_elements(quoted, body_schema=schema.STATS_TEXT_BODY).dropDuplicates(["call_id", "position"])
     types = F.transform("statistics", lambda s: s["type"])
     entries = (
         elements.select("call_id", "position", "statistics", F.posexplode("statistics").alias("entry", "s"))
         .where(F.col("s.type").isin([label for label, _, _ in schema.STAT_METRICS]))
         .select(
             "call_id", "position", F.col("entry").cast("int").alias("entry"),
-            F.col("s.type").alias("label"), F.col("s.value").alias("v"),
+            F.col("s.type").alias("label"), F.col("s.value").alias("raw"),
             (F.size("statistics") - F.array_position(F.reverse(types), F.col("s.type"))).alias("last_index"),
         )
     )
-    cleaned = clean_values(entries, ["v"])
-    raw = variant_text(F.col("v"))
-    percent_text = F.try_variant_get(F.col("v"), "$", "string").endswith("%") & (F.col("v__kind") != TEXT_KIND)
-    cleaned_text = (
-        F.when(F.col("v__kind") == NULL_KIND, F.lit(None).cast("string"))
-        .when(percent_text & (F.schema_of_variant(F.col("v")) == "STRING"), plain_decimal_text(F.col("v__number")))
-        .otherwise(raw)
-    )
-    return cleaned.select(
+    return entries.select(
         "call_id", "position", "entry", "label",
         F.element_at(labels, F.col("label")).alias("metric"),
-        raw.alias("raw"),
-        cleaned_text.alias("cleaned"),
+        "raw",
+        # Only text can end in a percent sign.
+        F.when(F.col("raw").endswith("%"), plain_decimal_text(percent_number(F.col("raw"))))
+        .otherwise(F.col("raw")).alias("cleaned"),
         (F.col("entry") == F.col("last_index")).alias("wins"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import parse_kickoff
@@ -35,10 +35,11 @@ def latest_stats_records(stat_calls: DataFrame, per: list[str] | None = None) ->
 
     The statistics hand-off is keyed by match, so a match fetched twice keeps
     the later result, as a later write to the same key replaces the earlier one.
+    Calls without a match id share one key; they are folded before any shuffle.
     """
-    records = feeds.cleaned_stat_records(stat_calls, per)
-    latest = F.max("call_id").over(Window.partitionBy(*(per or []), "match_id"))
-    return records.withColumn("_latest", latest).where(F.col("call_id") == F.col("_latest")).drop("_latest")
+    records = checkpointed(feeds.cleaned_stat_records(stat_calls, per))
+    latest = records.groupBy(*(per or []), "match_id").agg(F.max("call_id").alias("call_id"))
+    return records.join(latest.select("call_id"), "call_id", "left_semi").select(*records.columns)
 
 
 def typed_stats(records: DataFrame, keep: list[str]) -> DataFrame:

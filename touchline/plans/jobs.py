@@ -132,14 +132,13 @@ def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     collected = c.collected_matches(t.matches, t.match_stats)
     pending = c.stats_fetch_plan(fixtures, t.matches, t.match_stats)
     fetched = feeds.stats_feed(t.stat_calls).select("match_id").where(F.col("match_id").isNotNull()).distinct()
-    newly = pending.where(F.col("match_id").isNotNull()).join(fetched, "match_id", "left_semi")
+    planned = pending.join(fetched.withColumn("fetched", F.lit(True)), "match_id", "left")
     counts = [
         fixtures.agg(F.count(F.lit(1)).alias("fixtures_seen")),
         collected.agg(F.count(F.lit(1)).alias("already_collected")),
-        pending.agg(F.count(F.lit(1)).alias("pending")),
-        newly.agg(F.count_distinct("match_id").alias("newly_collected")),
+        planned.agg(F.count(F.lit(1)).alias("pending"), F.count("fetched").alias("newly_collected")),
     ]
-    # Four one-row aggregates stacked and folded into one row, so that no
+    # One-row aggregates stacked and folded into one row, so that no
     # join is needed to put them side by side.
     row = counts[0]
     for other in counts[1:]:

@@ -97,6 +97,8 @@ STATS_BODY = (
     "team: STRUCT<id: BIGINT, name: STRING>, "
     "statistics: ARRAY<STRUCT<type: STRING, value: VARIANT>>>>"
 )
+# The same with every value as text.
+STATS_TEXT_BODY = STATS_BODY.replace("VARIANT", "STRING")
 
 # Column lengths of the stored tables' text columns.
 TEAM_NAME_MAX = 150
