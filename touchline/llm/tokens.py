@@ -52,9 +52,10 @@ class WordEncoder:
         """Ids of each text followed by ``end_id``; a null text is an empty one."""
         cache, tail = self.cache, b"" if end_id is None else array.array("I", [end_id]).tobytes()
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - cache.keys() if split else set()
+        # difference(), unlike the minus sign, looks the few words up instead of going through the whole cache.
+        new = set().union(*split).difference(cache)
         stems = {word: self._stem(word) for word in new}
-        needed = list({stem for stem, _ in stems.values()} - cache.keys())
+        needed = list({stem for stem, _ in stems.values()}.difference(cache))
         cache.update(zip(needed, self._encode(needed)))
         cache.update((word, cache[stem] + mark) for word, (stem, mark) in stems.items())
         ids = [b"".join(map(cache.__getitem__, words)) + tail for words in split]
