@@ -1,11 +1,12 @@
 """Benchmark decontamination by question templates.
 
-Questions leak word for word, or with other numbers, names and units. Both
-texts are reduced to templates in which those are typed placeholders, windows
-of the templates are joined by hash, and a document counts as contaminated
-where enough of an item's windows line up and the slots agree: each value of
-the item must stand for one value of the document throughout. Everything is
-built-in column functions.
+Questions leak word for word, in any letter case, or with other numbers, names
+and units. Windows of the lower-cased words find the first; for the second both
+texts are reduced to templates in which those values are typed placeholders.
+Windows are joined by hash, and a document counts as contaminated where enough
+of an item's windows of either kind line up. Between templates the slots must
+agree too: each value of the item must stand for one value of the document
+throughout. Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ UNITS = ("km|cm|mm|m|kg|mg|g|lb|lbs|oz|l|ml|s|ms|min|h|hours?|minutes?|seconds?|
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")), " ")
+    return F.split(F.lower(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " "))), " ")
 
 
 def _template(text: Column) -> Column:
@@ -36,15 +37,26 @@ def _template(text: Column) -> Column:
     return F.lower(F.regexp_replace(counted, rf"(?<=\u0002 ?)(?:{UNITS})\b", "\u0003"))
 
 
-def _windows(words: Column) -> Column:
-    """One hash per window of the word array, in order.
+def _places(words: Column) -> Column:
+    """Where windows of the word array start.
 
-    To be exploded with ``posexplode_outer``: the inner kind adds a filter that
-    would compute the word array anew for every window.
+    To be exploded with ``explode_outer``: the inner kind adds a filter that
+    would compute the word array anew.
     """
-    return F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])))
+    return F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0))))
+
+
+def _window(words: Column, at: Column, plain: bool) -> Column:
+    """Hash of one window; plain words and templates never share one."""
+    return F.xxhash64(F.lit(plain), *[F.get(words, at + k) for k in range(WINDOW)])
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    """One row per window of ``template`` and ``words``, with its place ``at`` and both hashes."""
+    at = F.col("at")
+    return texts.withColumn("at", F.explode_outer(_places(F.col("words")))) \
+        .withColumn("slotted", _window(F.col("template"), at, False)) \
+        .withColumn("plain", _window(F.col("words"), at, True))
 
 
 def _is_slot(word: Column) -> Column:
@@ -56,33 +68,41 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """One row per contaminated document and benchmark item: ids, ``cover`` and ``verbatim``.
 
     ``cover`` is the share of the item's windows found in line, ``verbatim``
-    whether all slots hold the item's own values. Null and empty texts, and
-    items of fewer than six words, match nothing; repeated rows count once.
+    whether all slots hold the item's own values, in any letter case. Null and
+    empty texts, and items of fewer than six words, match nothing; repeated
+    rows count once.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("item_text")) \
-        .withColumn("item_template", F.split(_template(F.col("item_text")), " "))
-    windows = items.select("item", "item_template", F.posexplode_outer(_windows(F.col("item_template"))).alias("at", "hash"))
-    literal = F.filter(F.slice("item_template", F.col("at") + 1, WINDOW), lambda w: ~_is_slot(w))
-    windows = windows.where(F.size(literal) >= MIN_LITERALS).select("item", "at", "hash").distinct()
-    sizes = windows.groupBy("item").agg(F.count(F.lit(1)).alias("windows"))
+    template, words = F.split(_template(F.col(text_col)), " ").alias("template"), _words(F.col(text_col)).alias("words")
+    items = benchmark.select(F.col(item_col).alias("item"), template, words)
+    own = _hashed(items).where(F.col("at").isNotNull())
+    literal = F.filter(F.slice("template", F.col("at") + 1, WINDOW), lambda w: ~_is_slot(w))
+    windows = own.where(F.size(literal) >= MIN_LITERALS) \
+        .select("item", F.lit(False).alias("plain"), "at", F.col("slotted").alias("hash")) \
+        .union(own.select("item", F.lit(True), "at", "plain")).distinct()
+    sizes = windows.groupBy("item").agg(F.count_if("plain").alias("all_plain"),
+                                        F.count_if(~F.col("plain")).alias("all_slotted"))
     known = F.broadcast(windows) if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS else windows
-    found = documents.select(F.col(id_col).alias("doc"), F.split(_template(F.col(text_col)), " ").alias("words")) \
-        .select("doc", F.posexplode_outer(_windows(F.col("words"))).alias("place", "hash")).join(known, "hash")
+    found = _hashed(documents.select(F.col(id_col).alias("doc"), template, words)) \
+        .select("doc", F.col("at").alias("place"), F.explode_outer(F.array("slotted", "plain")).alias("hash")) \
+        .join(known, "hash")
     lines = found.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift")) \
-        .agg(F.countDistinct("at").alias("hits"), F.min("at").alias("first"), F.max("at").alias("last")) \
-        .join(sizes, "item").where(F.col("hits") >= F.col("windows") * MIN_COVER)
+        .agg(F.countDistinct(F.when(F.col("plain"), F.col("at"))).alias("plain"),
+             F.countDistinct(F.when(~F.col("plain"), F.col("at"))).alias("slotted"),
+             F.min("at").alias("first"), F.max("at").alias("last")).join(sizes, "item") \
+        .withColumn("plain", F.col("plain") / F.col("all_plain")) \
+        .withColumn("slotted", F.coalesce(F.try_divide("slotted", "all_slotted"), F.lit(0.0))) \
+        .withColumn("cover", F.greatest("plain", "slotted")).where(F.col("cover") >= MIN_COVER)
     texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("doc_text"))
-    aligned = lines.join(items, "item").join(texts, "doc") \
-        .withColumn("item_words", _words(F.col("item_text"))).withColumn("doc_words", _words(F.col("doc_text")))
+    aligned = lines.join(items, "item").join(texts, "doc").withColumn("doc_words", _words(F.col("doc_text")))
     places = F.filter(F.sequence("first", F.col("last") + WINDOW - 1),
-                      lambda p: _is_slot(F.get(F.col("item_template"), p)))
+                      lambda p: _is_slot(F.get(F.col("template"), p)))
     pairs = F.array_distinct(F.transform(places, lambda p: F.struct(
-        F.get(F.col("item_words"), p).alias("ours"), F.get(F.col("doc_words"), p + F.col("shift")).alias("theirs"))))
-    slots = aligned.select("doc", "item", (F.col("hits") / F.col("windows")).alias("cover"), pairs.alias("pairs"))
+        F.get(F.col("words"), p).alias("ours"), F.get(F.col("doc_words"), p + F.col("shift")).alias("theirs"))))
+    slots = aligned.select("doc", "item", "plain", "cover", pairs.alias("pairs"))
     one_to_one = (F.size(F.array_distinct(F.col("pairs.ours"))) == F.size("pairs")) \
         & (F.size(F.array_distinct(F.col("pairs.theirs"))) == F.size("pairs"))
     same = F.forall("pairs", lambda p: p["ours"].eqNullSafe(p["theirs"]))
-    return slots.where(one_to_one | same).groupBy("doc", "item") \
+    return slots.where((F.col("plain") >= MIN_COVER) | one_to_one | same).groupBy("doc", "item") \
         .agg(F.max("cover").alias("cover"), F.max(same).alias("verbatim")) \
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "cover", "verbatim")
 
