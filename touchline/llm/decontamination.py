@@ -6,7 +6,8 @@ texts are reduced to templates in which those values are typed placeholders.
 Windows are joined by hash, and a document counts as contaminated where enough
 of an item's windows of either kind line up. Between templates the slots must
 agree too: each value of the item must stand for one value of the document
-throughout. Everything is built-in column functions.
+throughout, while different values may become equal. Everything is built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -99,10 +100,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     pairs = F.array_distinct(F.transform(places, lambda p: F.struct(
         F.get(F.col("words"), p).alias("ours"), F.get(F.col("doc_words"), p + F.col("shift")).alias("theirs"))))
     slots = aligned.select("doc", "item", "plain", "cover", pairs.alias("pairs"))
-    one_to_one = (F.size(F.array_distinct(F.col("pairs.ours"))) == F.size("pairs")) \
-        & (F.size(F.array_distinct(F.col("pairs.theirs"))) == F.size("pairs"))
+    agree = F.size(F.array_distinct(F.col("pairs.ours"))) == F.size("pairs")
     same = F.forall("pairs", lambda p: p["ours"].eqNullSafe(p["theirs"]))
-    return slots.where((F.col("plain") >= MIN_COVER) | one_to_one | same).groupBy("doc", "item") \
+    return slots.where((F.col("plain") >= MIN_COVER) | agree).groupBy("doc", "item") \
         .agg(F.max("cover").alias("cover"), F.max(same).alias("verbatim")) \
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "cover", "verbatim")
 
