@@ -39,7 +39,7 @@ RULES = (
     Rule("mean word length", "word_chars", "n_words", low=2.0, high=20.0),
     Rule("symbols per word", "n_symbols", "n_words", high=0.1),
     Rule("stop words per word", "n_stop_words", "n_words", low=0.02),
-    Rule("repeated lines", "n_dup_lines", "n_lines", high=0.3),
+    Rule("text in repeated lines", "dup_line_chars", "line_chars", high=0.3),
     Rule("exclamation marks per word", "n_shouts", "n_words", high=0.5),
 )
 
@@ -91,8 +91,10 @@ def measures(documents: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
             F.length(F.regexp_replace(text, SYMBOLS, "")).cast("bigint").alias("n_symbols"),
-            F.size(lines).cast("bigint").alias("n_lines"),
+            F.length(F.array_join(lines, "")).cast("bigint").alias("line_chars"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
+            (F.length(F.array_join(lines, "")) - F.length(F.array_join(F.array_distinct(lines), "")))
+            .cast("bigint").alias("dup_line_chars"),
             F.coalesce(_repeat_words(F.col("_placed")), F.lit(0)).cast("bigint").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).cast("bigint").alias("n_stop_words"),
             (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).cast("bigint").alias("n_shouts"))))) \
