@@ -3,7 +3,7 @@
 Keys in assignments, access ids and long hexadecimal strings have shapes of
 their own. Other credentials are only recognisable as strings that nobody
 would write by hand: two first-order character models, one of random strings
-and one of ordinary identifiers and words, score every long token, and the
+and one of ordinary identifiers and words, score every token of twelve characters or more, and the
 log-likelihood ratio decides. Both models are trained from labelled samples:
 tokens of the corpus itself (secret where a fixed pattern matches, ordinary
 elsewhere) plus generated random strings over the usual key alphabets.
@@ -28,7 +28,7 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 # Tokens the models judge. The look-behind keeps a short run from being tried again at each character.
-LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 
 KEY_ALPHABETS = {
     "hexadecimal": "0123456789abcdef",
@@ -38,7 +38,7 @@ KEY_ALPHABETS = {
 }
 
 MIN_SCORE = 15.0  # nats by which the random model must win
-MIN_DISTINCT = 8  # characters; rulers and repeated letters are no keys
+MIN_DISTINCT = 5  # characters; rulers and repeated letters are no keys, while short random ones repeat some
 
 
 def base_spans(text: str) -> list[Span]:
