@@ -30,7 +30,7 @@ MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"\w{4,}")
+WORD = re.compile(r"\w+")
 
 NEAR_CHARS = 60  # on each side of an entity, cut to whole words
 MIN_CONTEXTS = 3  # different surroundings in which term and entity meet
