@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from touchline.functions.values import parse_kickoff
 from touchline.operators import feeds
 from touchline.operators.ordered_load import LoadInput, ordered_load
-from touchline.plans.load import LOG_COLUMNS, Store, checkpointed
-from touchline.session import join_path, new_work_dir
+from touchline.plans.load import LOG_COLUMNS, Store
+from touchline.session import join_path, new_work_dir, pinned
 from touchline.sources import handoff as files
 from touchline.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def latest_stats_records(stat_calls: DataFrame, per: list[str] | None = None) ->
     the later result, as a later write to the same key replaces the earlier one.
     Calls without a match id share one key; they are folded before any shuffle.
     """
-    records = checkpointed(feeds.cleaned_stat_records(stat_calls, per))
+    records = pinned(feeds.cleaned_stat_records(stat_calls, per))
     latest = records.groupBy(*(per or []), "match_id").agg(F.max("call_id").alias("call_id"))
     return records.join(latest.select("call_id"), "call_id", "left_semi").select(*records.columns)
 
@@ -117,28 +117,28 @@ def load_handoffs(store: Store, fixtures_path: str, stats_path: str, days: DataF
     spark = store.spark
     # The store's log keys a day by its yyyymmdd number.
     numbered = days.withColumn("call_id", F.date_format("unit", "yyyyMMdd").cast("bigint"))
-    units = checkpointed(numbered.join(store.applied_calls(), "call_id", "left_anti"))
+    units = pinned(numbered.join(store.applied_calls(), "call_id", "left_anti"))
     pending = [row.unit for row in units.select("unit").collect()]  # at most one per calendar date
     if not pending:
         return None
     day = F.col("batch_date").cast("date")
     # The many small files are read and parsed once, not in every step of the load.
-    fixtures = checkpointed(files.read_fixture_handoff(spark, fixtures_path).where(day.isin(pending)).select(
+    fixtures = pinned(files.read_fixture_handoff(spark, fixtures_path).where(day.isin(pending)).select(
         "*", day.alias("unit"), parse_kickoff(F.col("date")).alias("kickoff")))
-    stats = checkpointed(typed_stats(
+    stats = pinned(typed_stats(
         files.read_stats_handoff(spark, stats_path).where(day.isin(pending)).withColumn("unit", day),
         ["unit", "call_id", "position", "match_id", "team_id", "team_name"]))
     outcome = ordered_load(
         LoadInput(units=units.select("unit"), fixtures=fixtures, stats=stats, teams=store.table("teams"),
                   matches=store.table("matches"), match_stats=store.table("match_stats")),
-        checkpointed,
+        pinned,
     )
     log = outcome.accepted.join(units, "unit")
     for table in ("teams", "matches", "stats"):
         added = getattr(outcome, f"{table}_added").groupBy("unit").agg(F.count(F.lit(1)).alias(f"{table}_added"))
         log = log.join(added, "unit", "left")
     stamp = F.lit((loaded_at or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
-    return store.commit(outcome, checkpointed(log.select(*LOG_COLUMNS).fillna(0)), stamp,
+    return store.commit(outcome, pinned(log.select(*LOG_COLUMNS).fillna(0)), stamp,
                         units.select("unit", F.col("call_id").alias("added_by")))
 
 

@@ -22,7 +22,7 @@ from touchline.operators import quota
 from touchline.operators import reports as r
 from touchline.operators import seasons
 from touchline.plans.marts import Models, build_models, materialize_marts, publish_staging_views, read_mart
-from touchline.session import new_work_dir
+from touchline.session import new_work_dir, pinned
 from touchline.sources.tables import Tables
 
 
@@ -32,14 +32,6 @@ def _write_table(df: DataFrame, output_dir: str | None, purpose: str) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _pinned(df: DataFrame) -> DataFrame:
-    """Parsed rows read more than once by one job are written once to the
-    shared checkpoint folder, so the bodies are parsed once."""
-    path = new_work_dir(df.sparkSession, "pinned")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _models(spark: SparkSession, source_dir: str, draw_label: str = schema.DRAW_LABEL) -> Models:
     t = Tables(spark, source_dir)
     return build_models(t.teams, t.matches, t.match_stats, draw_label)
@@ -128,7 +120,7 @@ def matches_with_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-row summary of a collection run over all landed calls."""
     t = Tables(spark, source_dir)
-    fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
+    fixtures = pinned(feeds.fixture_feed(t.fixture_calls))
     collected = c.collected_matches(t.matches, t.match_stats)
     pending = c.stats_fetch_plan(fixtures, t.matches, t.match_stats)
     fetched = feeds.stats_feed(t.stat_calls).select("match_id").where(F.col("match_id").isNotNull()).distinct()
@@ -150,8 +142,8 @@ def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incoming matches and statistics, over all calls, without a parent."""
     t = Tables(spark, source_dir)
-    fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
-    stats = _pinned(feeds.stats_feed(t.stat_calls))
+    fixtures = pinned(feeds.fixture_feed(t.fixture_calls))
+    stats = pinned(feeds.stats_feed(t.stat_calls))
     return c.foreign_key_violations(
         c.team_candidates(fixtures, t.teams), c.match_candidates(fixtures, t.matches),
         c.stats_candidates(stats, t.match_stats), t.teams, t.matches,
@@ -161,8 +153,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_load_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint violations of what a load of all calls would insert."""
     t = Tables(spark, source_dir)
-    fixtures = _pinned(feeds.fixture_feed(t.fixture_calls))
-    stats = _pinned(feeds.stats_feed(t.stat_calls))
+    fixtures = pinned(feeds.fixture_feed(t.fixture_calls))
+    stats = pinned(feeds.stats_feed(t.stat_calls))
     return c.load_constraint_violations(
         fixtures, stats, c.team_candidates(fixtures, t.teams), c.match_candidates(fixtures, t.matches),
         c.stats_candidates(stats, t.match_stats), t.teams,
@@ -329,7 +321,7 @@ def league_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Standings per league and season from the newest listing of each fixture."""
     t = Tables(spark, source_dir)
     calls = t.fixture_calls.withColumn("request_season", F.col("season"))
-    listings = _pinned(feeds.fixture_listings(calls, ["league_id", "request_season", "requested_at"]))
+    listings = pinned(feeds.fixture_listings(calls, ["league_id", "request_season", "requested_at"]))
     return seasons.league_table(listings, t.teams.select("team_id", "team_name").unionByName(c.new_teams(listings, t.teams)))
 
 
@@ -353,4 +345,4 @@ def match_store_refresh(spark: SparkSession, source_dir: str, output_dir: str |
 def quota_usage(spark: SparkSession, source_dir: str, daily_quota: int = 100) -> DataFrame:
     """Daily use of the API quota, and the requests that were in vain."""
     t = Tables(spark, source_dir)
-    return quota.quota_usage(_pinned(quota.call_results(t.fixture_calls, t.stat_calls)), daily_quota)
+    return quota.quota_usage(pinned(quota.call_results(t.fixture_calls, t.stat_calls)), daily_quota)

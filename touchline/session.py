@@ -13,7 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
 # measured sizes (broadcasting only what is measured small) and splits skewed
@@ -66,6 +66,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(work_root(spark), f"touchline-{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a Parquet table in a new folder under the work root and returns a frame reading it.
+
+    This cuts lineage like a checkpoint, survives the loss of executors, and
+    gives later joins the table's real size.
+    """
+    path = new_work_dir(df.sparkSession, "pinned")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts, keeping a URI scheme such as ``file:`` or ``hdfs:``."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]]) if "://" in base or base.startswith("file:") \
