@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (decontamination, direct_codes, language_id, near_duplicates, packing, personal_data,
-                           quality_rules, secret_scan, sharding, spans, url_rules)
-from touchline.session import new_work_dir
+from touchline.llm import (context_tree, decontamination, direct_codes, language_id, near_duplicates, packing,
+                           personal_data, prefix_trie, quality_rules, secret_scan, sharding, source_divergence, spans,
+                           url_rules)
+from touchline.session import new_work_dir, pinned
 from touchline.sources.tables import table_path
 
 SHARDS = 24
@@ -90,3 +91,21 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data, or words that give it away."""
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
     return _span_report(found, ("email", "ip", "card", "phone"))
+
+
+def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence.audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them, by checksum of the id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = context_tree.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, rebuilt so that families of five open alike."""
+    turns = pinned(prefix_trie.ordered_turns(read_table(spark, tables_dir, "conversations")))
+    return prefix_trie.prefix_trie(*prefix_trie.rebuild_openings(turns))
