@@ -31,6 +31,7 @@ NEAR = 3  # of these, the latest bytes by which the lower tree is dealt to tasks
 BLOCK_BYTES = 64_000_000
 PIECE = 4_000_000  # bytes looked at together
 PART_WINDOWS = 250_000
+SCORED_TEXTS = 2000  # at most 65,536, for their number to fit beside a window
 BEFORE, AFTER = b"\xff", b"\xfe"  # around each text; neither occurs in UTF-8
 END_WORD = b""
 
@@ -160,6 +161,16 @@ def _decisions(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, np.concatenate([last >> 7 - k & 1 for k in range(8)])
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the place of each key among them. Fast where keys come in sorted runs."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(keys)]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ranked[new], place
+
+
 def _climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[tuple, list[tuple]]:
     """Weighted probabilities from the longest contexts up to those of ``NEAR`` bytes.
 
@@ -169,7 +180,7 @@ def _climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[tupl
     """
     levels, weighted = [], None
     for depth in range(DEPTH, NEAR - 1, -1):
-        nodes, place = np.unique(nodes & _level(depth), return_inverse=True)
+        nodes, place = _numbered(nodes & _level(depth))
         zeros, ones = (np.bincount(place, x, len(nodes)) for x in (zeros, ones))
         own = log_kt(zeros, ones, np.log)
         if weighted is None:
@@ -182,7 +193,8 @@ def _climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[tupl
 
 
 def _lower_tree(part: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple, list[tuple]]:
-    windows, counts = part["window"].to_numpy(), part["n"].to_numpy().astype(np.float64)
+    order = np.argsort(part["window"].to_numpy())
+    windows, counts = part["window"].to_numpy()[order], part["n"].to_numpy()[order].astype(np.float64)
     nodes, bits = _decisions(windows)
     counts = np.tile(counts, 8)
     return windows, bits, *_climb(nodes, counts * (1 - bits), counts * bits)
@@ -256,22 +268,23 @@ def learn(counts: DataFrame) -> DataFrame:
 
 def _score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
     """Model and word scores of a block's documents, from the values of all its windows and words."""
-    words, found = values.filter(values["word"].is_valid()), values.filter(values["window"].is_valid())
+    words, held = values.filter(values["word"].is_valid()), values.filter(values["window"].is_valid())
     known = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
-    order = np.argsort(found["window"].to_numpy())
-    windows, logs = found["window"].to_numpy()[order], found["value"].to_numpy()[order]
+    order = np.argsort(held["window"].to_numpy())
+    windows, logs = held["window"].to_numpy()[order], held["value"].to_numpy()[order]
     out = []
-    for batch in docs.to_batches(max_chunksize=2000):
+    for batch in docs.to_batches(max_chunksize=SCORED_TEXTS):
         texts = _texts(batch.column("text"))
         ends = np.cumsum([len(t) + DEPTH + 1 for t in texts])
         scores = np.zeros(len(texts))
         for start, some, real in _windows(texts):
-            distinct, place = np.unique(some, return_inverse=True)
-            each = np.where(real, logs[np.minimum(np.searchsorted(windows, distinct), len(logs) - 1)][place], 0.0)
             first = int(np.searchsorted(ends, start, side="right"))
             cuts = ends[first:np.searchsorted(ends, start + len(some))] - start
-            sums = np.add.reduceat(each, np.concatenate([[0], cuts]))
-            scores[first:first + len(sums)] += sums
+            owner = np.repeat(np.arange(first, first + len(cuts) + 1), np.diff([0, *cuts, len(some)]))
+            # Six bytes of window and two of text in one number: a plain sort is many times faster than an indirect one.
+            asked = np.sort((some[real].astype(np.uint64) << np.uint64(16)) | owner[real].astype(np.uint64))
+            found = logs[np.searchsorted(windows, (asked >> np.uint64(16)).astype(np.int64))]
+            scores += np.bincount((asked & np.uint64(65535)).astype(np.int64), found, len(texts))
         rows = []
         for text in texts:
             end = known.get(END_WORD, 0.0)
