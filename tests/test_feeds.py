@@ -43,6 +43,9 @@ def test_call_outcomes_classify_every_status(spark):
         (19, 200, '{"response": []} {"response": []}'),
         (21, 200, "{'response': []}"),
         (23, 200, '{"response": []}, {"response": []}'),
+        (25, 200, '{"response": [], "other": NaN}'),
+        (27, 200, '{"response": 5, "other": {"a": [1]}}'),                # an object, if not the expected one
+        (29, 200, ""),
     ])
     stats = calls_frame(spark, [(2, 10, 200, json.dumps({"response": []})), (4, 11, 200, "[]")], stats=True)
     got = {r.call_id: (r.endpoint, r.ok, r.error_code) for r in feeds.call_outcomes(fixtures, stats).collect()}
@@ -55,7 +58,8 @@ def test_call_outcomes_classify_every_status(spark):
         11: ("fixtures", False, "max_tentatives_atteint"),
         13: ("fixtures", False, "500"),
         15: ("fixtures", True, None),
-        **{k: ("fixtures", False, "max_tentatives_atteint") for k in (17, 19, 21, 23)},
+        **{k: ("fixtures", False, "max_tentatives_atteint") for k in (17, 19, 21, 23, 25, 29)},
+        27: ("fixtures", True, None),
         2: ("fixtures/statistics", True, None),
         4: ("fixtures/statistics", False, "max_tentatives_atteint"),
     }
@@ -85,45 +89,42 @@ def stat_body(*teams):
     ]})
 
 
-def test_stats_feed_pivots_cleans_and_converts(spark):
-    body = stat_body(
-        (1, "Alder", [("Offsides", 1), ("Passes %", "71%"), ("Passes accurate", 288), ("Total passes", 406),
-                      ("Corner Kicks", 11), ("Shots on Goal", 2), ("Total Shots", 23), ("Ball Possession", "47%")]),
-        (2, "Birch", [("Ball Possession", "53%"), ("Yellow Cards", 2), ("Yellow Cards", None),
-                      ("total shots", 9), ("Fouls", "3.0"), ("Shots off Goal", 4.5), ("Blocked Shots", "7"),
-                      ("Red Cards", " 2 "), ("Passes %", "abc%"), ("Corner Kicks", "")]),
-        (3, "Cedar", [("Ball Possession", "1000%"), ("Total Shots", 2.5), ("Passes %", " 55 %"),
-                      ("Shots on Goal", "N/A")]),
-    )
-    calls = calls_frame(spark, [(2, 77, 200, body), (4, 78, 200, json.dumps({"response": []}))], stats=True)
-    rows = {r.team_id: r for r in feeds.stats_feed(calls).collect()}
-    assert set(rows) == {1, 2, 3}
-    a, b, c = rows[1], rows[2], rows[3]
-    assert a.match_id == 77 and a.position == 0
-    assert (a.possession, a.shots_total, a.shots_on_target, a.corners) == (Decimal("47.00"), 23, 2, 11)
-    assert (a.passes_total, a.passes_accurate, a.pass_accuracy) == (406, 288, Decimal("71.00"))
-    assert a.unconvertible == []
-    # Last entry of a repeated label wins even when null; labels are case-sensitive.
-    assert b.yellow_cards is None and b.shots_total is None
-    # Text converts only as a plain literal of the column's type; numbers round half to even.
-    assert b.fouls is None and b.shots_off_target == 4 and b.shots_blocked == 7 and b.red_cards == 2
-    # Unparsable percent text is NULL, not a conversion failure; empty text fails.
-    assert b.pass_accuracy is None and b.corners is None
-    assert b.unconvertible == ["corners", "fouls"]
-    assert c.possession is None and c.shots_total == 2 and c.pass_accuracy == Decimal("55.00")
-    assert c.unconvertible == ["possession", "shots_on_target"]
+@pytest.mark.parametrize("label, value, metric, expected, converts", [
+    ("Passes %", "08.5%%", "pass_accuracy", Decimal("8.50"), True),      # every percent sign goes
+    ("Passes %", "  91 % ", "pass_accuracy", None, False),               # the last character is no percent sign
+    ("Passes %", "half%", "pass_accuracy", None, True),                  # no number: missing rather than wrong
+    ("Ball Possession", "1e3%", "possession", None, False),              # out of range
+    ("Ball Possession", 33.335, "possession", Decimal("33.34"), True),
+    ("Fouls", 12.5, "fouls", 12, True), ("Fouls", 13.5, "fouls", 14, True),   # half to even
+    ("Fouls", "12.0", "fouls", None, False), ("Fouls", " 12", "fouls", 12, True), ("Fouls", "", "fouls", None, False),
+    ("Red Cards", None, "red_cards", None, True), ("Red Cards", 3000000000, "red_cards", None, False),
+    ("red cards", 1, "red_cards", None, True),                           # another label
+])
+def test_a_statistic_is_cleaned_then_converted(spark, label, value, metric, expected, converts):
+    body = stat_body((5, "Moss", [(label, value)]))
+    (row,) = feeds.stats_feed(calls_frame(spark, [(2, 31, 200, body)], stats=True)).collect()
+    assert (row[metric], row.unconvertible) == (expected, [] if converts else [metric])
+    assert all(row[other] is None for other in schema.METRIC_COLUMNS if other != metric)
+
+
+def test_statistics_take_the_last_entry_of_a_label_and_the_match_of_the_request(spark):
+    body = stat_body((5, "Moss", [("Fouls", 9), ("Offsides", 4), ("Fouls", 6)]), (None, None, []), (6, "Reed", [("Fouls", 1), ("Fouls", None)]))
+    calls = [(2, 31, 200, body), (2, 31, 200, body), (4, 32, 200, json.dumps({"response": []})), (6, 33, 500, body)]
+    rows = sorted(feeds.stats_feed(calls_frame(spark, calls, stats=True)).collect(), key=lambda r: r.position)
+    assert [(r.call_id, r.position, r.match_id, r.team_id, r.team_name, r.fouls) for r in rows] == [
+        (2, 0, 31, 5, "Moss", 6), (2, 1, 31, None, None, None), (2, 2, 31, 6, "Reed", None)]
 
 
 def test_stat_entries_audit(spark):
     body = stat_body((1, "Alder", [("Ball Possession", "57.50%"), ("Fouls", 4), ("Fouls", None),
-                                   ("Passes %", "abc%"), ("Offsides", 1)]))
+                                   ("Passes %", "half%"), ("Offsides", 1)]))
     calls = calls_frame(spark, [(2, 77, 200, body)], stats=True)
     rows = sorted(feeds.stat_entries(calls).collect(), key=lambda r: r.entry)
     assert [(r.entry, r.label, r.metric, r.raw, r.cleaned, r.wins) for r in rows] == [
         (0, "Ball Possession", "possession", "57.50%", "57.5", True),
         (1, "Fouls", "fouls", "4", "4", False),
         (2, "Fouls", "fouls", None, None, True),
-        (3, "Passes %", "pass_accuracy", "abc%", None, True),
+        (3, "Passes %", "pass_accuracy", "half%", None, True),
     ]
 
 

@@ -123,7 +123,7 @@ def test_a_half_written_batch_is_replayed_whole(spark, name):
     parse(batch).limit(2).write.parquet(os.path.join(output, "attempt=0-stopped"))
     for _ in range(2):  # the second time as after a stop between the log and the checkpoint
         streams.append_new_calls(batch, 0, output, parse)
-        assert as_multiset(streams.parsed_rows(spark, output).collect()) == as_multiset(parse(batch).collect())
+        assert as_multiset(streams.recorded_rows(spark, output).collect()) == as_multiset(parse(batch).collect())
 
 
 def test_a_store_whose_creation_stopped_is_created_anew(spark, sf0001):

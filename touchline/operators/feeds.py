@@ -24,10 +24,9 @@ from touchline.functions.values import (
     plain_decimal_text,
 )
 
-_CORRUPT = "_corrupt_record"
 # A member "value" holding a valid JSON number. Inside a string its quotes would be escaped.
 _NUMBER_VALUE = r'"value"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 # Bodies are exploded with the outer generator and filtered afterwards: for
@@ -35,8 +34,14 @@ _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "
 # the whole JSON parse into it, parsing every body twice.
 
 
-def _parse_body(body: Column, body_schema: str) -> Column:
-    return F.from_json(body, f"{body_schema}, {_CORRUPT} STRING", _PARSE_OPTIONS)
+def _parse_objects(body: Column, body_schema: str) -> Column:
+    """The objects of a body: one for a good body, which is a JSON object and nothing else.
+
+    The parser stops at the end of an object but reads a list to its end, so
+    the body is read as a list's only element. Members of an unexpected type
+    are NULL; any other fault makes the whole list NULL.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{body_schema}>>", _PARSE_OPTIONS)
 
 
 def _classified(calls: DataFrame, body_schema: str | None) -> DataFrame:
@@ -45,31 +50,21 @@ def _classified(calls: DataFrame, body_schema: str | None) -> DataFrame:
     A call is ok when its status is 200 and its body is a JSON object. The
     body is parsed once, in a projection of its own that later steps refer
     to by name (no filter sits above it, so nothing copies the parse into a
-    pushed-down predicate). Only bodies the typed parse flags (cut off, or
-    valid JSON with an unexpected member type) are checked again for being
-    a JSON object.
+    pushed-down predicate).
     """
     status = F.col("http_status")
     # Without a body schema the parse names no member, so nothing is built.
-    parse_schema = body_schema or "_no_member STRING"
-    with_parse = calls.select("*", F.when(status == 200, _parse_body(F.col("body"), parse_schema)).alias("_parsed"))
-    parsed = F.col("_parsed")
-    is_object = (
-        F.when(parsed.isNull(), F.lit(False))
-        # The parse stops at the end of the object; as a list's only element nothing may follow it.
-        .when(F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) != 1, F.lit(True)),
-              F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys("body").isNotNull() & F.try_parse_json("body").isNotNull())
-    )
-    ok = F.coalesce((status == 200) & F.col("body").isNotNull() & is_object, F.lit(False))
+    objects = _parse_objects(F.col("body"), body_schema or "_no_member: STRING")
+    with_parse = calls.select("*", F.when(status == 200, objects).alias("_parsed"))
+    only = F.get("_parsed", F.lit(0))
+    ok = F.coalesce((F.size("_parsed") == 1) & only.isNotNull(), F.lit(False))
     error_code = (
         F.when(F.col("ok"), F.lit(None).cast("string"))
         .when(status == 429, F.lit(schema.QUOTA_EXCEEDED))
         .when(status.isNull() | (status == 200), F.lit(schema.ATTEMPTS_EXHAUSTED))
         .otherwise(status.cast("string"))
     )
-    response = [F.when(F.col("ok"), parsed["response"]).alias("response")] if body_schema else []
+    response = [F.when(F.col("ok"), only["response"]).alias("response")] if body_schema else []
     return with_parse.select("*", ok.alias("ok")).select(*calls.columns, "ok", error_code.alias("error_code"),
                                                           *response)
 

@@ -139,7 +139,7 @@ def team_form(matches: DataFrame, match_stats: DataFrame) -> DataFrame:
         *[mean_from(f"s_{source}", f"n_{source}").alias(name) for name, source in FORM_MEANS])
 
 
-def team_stats_history(match_stats: DataFrame, teams: DataFrame) -> DataFrame:
+def team_stats_history(match_stats: DataFrame, teams: DataFrame, with_start: bool = False) -> DataFrame:
     """The team statistics mart's row of a team after each date that changed it.
 
     Both inputs carry ``added_on``, the date whose load added the row (NULL
@@ -158,5 +158,5 @@ def team_stats_history(match_stats: DataFrame, teams: DataFrame) -> DataFrame:
     totals = [c for c in daily.columns if c not in ("team_name", "batch_date")]
     states = daily.select("team_name", "batch_date", *[F.sum(c).over(so_far).alias(c) for c in totals])
     means = {name: mean_from(f"s_{source}", f"n_{source}") for name, source in TEAM_MEANS}
-    return states.where(F.col("batch_date").isNotNull()).select(
+    return states.where(F.col("batch_date").isNotNull() | F.lit(with_start)).select(
         "batch_date", *[means.get(c, F.col(c)).alias(c) for c in TEAM_STATS_COLUMNS])

@@ -21,7 +21,7 @@ from touchline.operators import quality as q
 from touchline.operators import quota
 from touchline.operators import reports as r
 from touchline.operators import seasons
-from touchline.plans.marts import Models, build_models, materialize_marts, publish_staging_views, read_mart
+from touchline.plans.marts import Models, build_models, materialize_marts, publish_staging_views, read_mart, write_mart
 from touchline.session import new_work_dir, pinned
 from touchline.sources.tables import Tables
 
@@ -213,17 +213,19 @@ def team_stats_mart(spark: SparkSession, source_dir: str, mart_dir: str | None =
 
 
 def mart_checks(spark: SparkSession, source_dir: str, mart_dir: str | None = None,
-                fail_on_error: bool = False) -> DataFrame:
+                fail_on_error: bool | None = None) -> DataFrame:
     """Rebuilds the marts, then runs the seventeen checks on the written data.
 
-    With ``fail_on_error`` a failed check raises after the report is
-    computed; the marts stay in place either way.
+    A run that stores its marts under ``mart_dir`` keeps the report beside
+    them (``check_report``) and fails if a check does; the marts stay in
+    place. Without ``mart_dir`` the report is all that is asked for, and is
+    returned whatever it says. ``fail_on_error`` overrides either.
     """
     models = _models(spark, source_dir)
     publish_staging_views(models)
-    written = materialize_marts(spark, models, mart_dir or new_work_dir(spark, "marts"))
-    report = q.mart_checks(written.as_dict())
-    if fail_on_error:
+    folder = mart_dir or new_work_dir(spark, "marts")
+    report = write_mart(q.mart_checks(materialize_marts(spark, models, folder).as_dict()), folder, "check_report")
+    if fail_on_error or (fail_on_error is None and mart_dir):
         q.raise_on_failures(report.collect())
     return report
 

@@ -23,7 +23,7 @@ from touchline.sources.streams import read_call_stream
 LOG_SCHEMA = "batch_id bigint, attempt string"
 
 
-def parsed_rows(spark: SparkSession, output_path: str) -> DataFrame | None:
+def recorded_rows(spark: SparkSession, output_path: str) -> DataFrame | None:
     """The rows of all recorded batches; None before the first one."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(join_path(output_path, "_batches"))
@@ -35,6 +35,25 @@ def parsed_rows(spark: SparkSession, output_path: str) -> DataFrame | None:
     return rows.join(log.select("attempt"), "attempt", "left_semi").drop("attempt")
 
 
+def is_recorded(spark: SparkSession, output_path: str, batch_id: int) -> bool:
+    """Whether a batch's rows are already in the table."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(join_path(output_path, "_batches"))
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
+        return False
+    return not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def record_batch(rows: DataFrame, batch_id: int, output_path: str) -> None:
+    """Writes a batch's rows to a partition of their own, then records it: readers see all of them or none."""
+    attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(join_path(output_path, f"attempt={attempt}"))
+    rows.sparkSession.createDataFrame([(batch_id, attempt)], LOG_SCHEMA).write.mode("append") \
+        .parquet(join_path(output_path, "_batches"))
+
+
 def append_new_calls(batch: DataFrame, batch_id: int, output_path: str, parse: Callable[[DataFrame], DataFrame]) -> None:
     """Parses a batch of calls and adds, as a unit, the rows of calls not yet written.
 
@@ -45,19 +64,13 @@ def append_new_calls(batch: DataFrame, batch_id: int, output_path: str, parse: C
     spark = batch.sparkSession
     parsed = parse(batch)
     bounds = batch.agg(F.min("call_id").alias("lo"), F.max("call_id").alias("hi")).collect()[0]
-    if bounds.lo is None:
+    if bounds.lo is None or is_recorded(spark, output_path, batch_id):
         return
-    earlier = parsed_rows(spark, output_path)
+    earlier = recorded_rows(spark, output_path)
     if earlier is not None:
-        done = spark.read.schema(LOG_SCHEMA).parquet(join_path(output_path, "_batches"))
-        if not done.where(F.col("batch_id") == batch_id).isEmpty():
-            return
         written = earlier.where(F.col("call_id").between(bounds.lo, bounds.hi)).select("call_id").distinct()
         parsed = parsed.join(written, "call_id", "left_anti")
-    attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-    parsed.write.parquet(join_path(output_path, f"attempt={attempt}"))
-    spark.createDataFrame([(batch_id, attempt)], LOG_SCHEMA).write.mode("append") \
-        .parquet(join_path(output_path, "_batches"))
+    record_batch(parsed, batch_id, output_path)
 
 
 def run_feed_stream(spark: SparkSession, source_dir: str, name: str, parse: Callable[[DataFrame], DataFrame],
@@ -87,7 +100,7 @@ def _run_to_end(spark: SparkSession, source_dir: str, name: str, parse: Callable
     output = join_path(work, "parsed")
     query = run_feed_stream(spark, source_dir, name, parse, output, join_path(work, "checkpoint"))
     query.awaitTermination()
-    rows = parsed_rows(spark, output)
+    rows = recorded_rows(spark, output)
     if rows is None:
         return parse(spark.createDataFrame([], read_call_stream(spark, source_dir, name).schema))
     return rows
