@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import free_name
+
 WINDOW = 6  # words
+SHORT_ITEMS = range(3, WINDOW)  # words of items that are too short for a window, and found only whole
 MIN_LITERALS = 4  # words of a window that are no placeholder
 MIN_COVER = 0.3  # of an item's windows, in line
 BROADCAST_WINDOWS = 1_000_000
@@ -69,9 +72,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """One row per contaminated document and benchmark item: ids, ``cover`` and ``verbatim``.
 
     ``cover`` is the share of the item's windows found in line, ``verbatim``
-    whether all slots hold the item's own values, in any letter case. Null and
-    empty texts, and items of fewer than six words, match nothing; repeated
-    rows count once.
+    whether all slots hold the item's own values, in any letter case. Items of
+    three to five words count where all their words stand in a row; one or two
+    words say nothing about their source. Null and empty texts match nothing;
+    repeated rows count once.
     """
     template, words = F.split(_template(F.col(text_col)), " ").alias("template"), _words(F.col(text_col)).alias("words")
     items = benchmark.select(F.col(item_col).alias("item"), template, words)
@@ -102,12 +106,32 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     slots = aligned.select("doc", "item", "plain", "cover", pairs.alias("pairs"))
     agree = F.size(F.array_distinct(F.col("pairs.ours"))) == F.size("pairs")
     same = F.forall("pairs", lambda p: p["ours"].eqNullSafe(p["theirs"]))
-    return slots.where((F.col("plain") >= MIN_COVER) | agree).groupBy("doc", "item") \
-        .agg(F.max("cover").alias("cover"), F.max(same).alias("verbatim")) \
+    found = slots.where((F.col("plain") >= MIN_COVER) | agree).select("doc", "item", "cover", same.alias("verbatim"))
+    short = items.where(F.size("words").isin(*SHORT_ITEMS)).select("item", "words")
+    if not short.isEmpty():
+        found = found.unionByName(_whole_items(documents.select(F.col(id_col).alias("doc"), words), short))
+    return found.groupBy("doc", "item").agg(F.max("cover").alias("cover"), F.max("verbatim").alias("verbatim")) \
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "cover", "verbatim")
 
 
+def _whole_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold all ``words`` of a short item in a row."""
+    def runs(n: int) -> Column:
+        last = F.size("words") - n + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
+                                            lambda at: F.slice("words", at, F.lit(n))))
+
+    every = F.flatten(F.array_compact(F.array(*map(runs, SHORT_ITEMS))))
+    return documents.select("doc", F.explode_outer(every).alias("words")).join(items, "words") \
+        .select("doc", "item", F.lit(1.0).alias("cover"), F.lit(True).alias("verbatim"))
+
+
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns."""
-    leaked = find_leaks(documents, benchmark, id_col, text_col).select(id_col).distinct()
-    return documents.join(leaked, id_col, "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item, with their own columns.
+
+    A document is known by its id and text together, so null and repeated ids are judged by their own text.
+    """
+    key = free_name(documents, "key")
+    keyed = documents.withColumn(key, F.xxhash64(id_col, text_col))
+    leaked = find_leaks(keyed, benchmark, key, text_col).select(key).distinct()
+    return keyed.join(leaked, key, "left_anti").select(*documents.columns)

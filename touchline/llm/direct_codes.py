@@ -27,7 +27,7 @@ from touchline.llm.tokens import END_ID, default_tokenizer, encoder
 RANK_BYTES = 64  # bitmap bytes between two entries of the rank directory
 SEGMENT_TOKENS = 1_000_000
 ENCODE_ROWS = 500
-SEGMENTS_TYPE = ("part bigint, start_in_part bigint, n_tokens bigint, doc_ids binary, doc_ends binary, "
+SEGMENTS_TYPE = ("part bigint, start_in_part bigint, n_tokens bigint, doc_ids array<bigint>, doc_ends binary, "
                  "levels array<binary>, bitmaps array<binary>, ranks array<binary>")
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
@@ -90,25 +90,25 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
     """Write the ids of all documents to ``path`` in ascending order of their integer id.
 
     Every document ends with an end id, so null and empty texts are one token
-    long. Documents with equal ids are stored one after the other. ``path``
-    must not exist.
+    long. Documents with equal ids are stored one after the other, those
+    without an id first. ``path`` must not exist.
     """
     vocabulary = tokenizer or default_tokenizer()
 
-    def segment(part: int, start: int, doc_ids: list[int], ids: list[bytes]) -> pa.RecordBatch:
+    def segment(part: int, start: int, doc_ids: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
         codes = DirectCodes.encode(np.frombuffer(b"".join(ids), "<u4"))
         ends = np.cumsum([len(x) // 4 for x in ids])
         lists = [pa.array([[x.tobytes() for x in xs]], pa.list_(pa.binary()))
                  for xs in (codes.levels, codes.bitmaps, codes.ranks)]
         return pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int64()), pa.array([start], pa.int64()), pa.array([len(codes)], pa.int64()),
-             pa.array([np.array(doc_ids, "<i8").tobytes()], pa.binary()),
+             pa.array([doc_ids], pa.list_(pa.int64())),
              pa.array([ends.astype("<i8").tobytes()], pa.binary()), *lists],
             ["part", "start_in_part", "n_tokens", "doc_ids", "doc_ends", "levels", "bitmaps", "ranks"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, size = TaskContext.get().partitionId(), 0, 0
-        doc_ids: list[int] = []
+        doc_ids: list[int | None] = []
         held: list[bytes] = []
         for whole in batches:
             for at in range(0, whole.num_rows, ENCODE_ROWS):
@@ -146,7 +146,7 @@ def read_documents(segments: DataFrame, id_col: str = "doc_id", with_ids: bool =
                 ends = np.frombuffer(row["doc_ends"], "<i8")
                 begins = np.concatenate([[0], ends[:-1]])
                 texts = [ids[4 * a:4 * b] for a, b in zip(begins.tolist(), ends.tolist())]
-                columns = [np.frombuffer(row["doc_ids"], "<i8"), begins + row["start"], ends - begins,
+                columns = [row["doc_ids"], begins + row["start"], ends - begins,
                            np.array([zlib.crc32(x) for x in texts], np.int64)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns] + [pa.array(texts, pa.binary())] * with_ids,

@@ -27,27 +27,31 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       docs_per_language: int = 200, dictionary_bytes: int = 96_000) -> dict[str, bytes]:
+                       docs_per_language: int = 200, excerpt_chars: int = 960) -> dict[str, bytes]:
     """Raw dictionary content per language, from at most ``docs_per_language`` documents each.
 
-    The most frequent language comes first. Documents are drawn by a hash of their id. Rows with a null label or an
-    empty text teach nothing.
+    The most frequent language comes first. Documents are drawn by a hash of
+    their id, and each gives ``excerpt_chars`` characters from a place that
+    the hash decides, so every drawn document reaches the dictionary. Rows
+    with a null label or an empty text teach nothing.
     """
+    draw = F.xxhash64(F.col(id_col))
+    place = F.pmod(draw, F.greatest(F.length(text_col) - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)) \
-        .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .select(F.col(lang_col).alias("lang"), draw.alias("draw"),
+                F.substring(F.col(text_col), place, F.lit(excerpt_chars)).alias("text"))
     counts = rows.groupBy("lang").count()
     # A hash in 0..1 thins each language to about twice the wanted documents before any ranking.
-    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    chance = F.pmod(F.col("draw"), F.lit(1_000_003)) / F.lit(1_000_003.0)
     # One small row per language: broadcast, so that texts are thinned where they lie.
     few = rows.join(F.broadcast(counts), "lang") \
         .where(chance <= F.lit(2.0 * docs_per_language + 20) / F.col("count"))
-    ranked = few.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
+    ranked = few.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     taken = ranked.where(F.col("_rank") <= docs_per_language).select("lang", "count", "_rank", "text").collect()
-    excerpt = max(200, 4 * dictionary_bytes // docs_per_language)  # so that no long document fills a dictionary
     out: dict[str, bytes] = {}
     for _, lang in sorted({(-r["count"], r.lang) for r in taken}):
-        texts = [r.text[:excerpt] for r in sorted((r for r in taken if r.lang == lang), key=lambda r: -r._rank)]
-        out[lang] = "\n".join(texts).lower().encode()[-dictionary_bytes:]
+        texts = [r.text for r in sorted((r for r in taken if r.lang == lang), key=lambda r: -r._rank)]
+        out[lang] = "\n".join(texts).lower().encode()
     return out
 
 

@@ -281,6 +281,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document of lowest id of each near-duplicate class, with its own columns."""
+    """The document of lowest id of each near-duplicate class, with its own columns.
+
+    Documents without an id cannot name a class and all stay. Of rows that
+    repeat both id and text, one stays.
+    """
     first = near_duplicates(documents, id_col, text_col).where(F.col(id_col) == F.col("class_id")).select(id_col)
-    return documents.join(first, id_col, "left_semi").select(*documents.columns)
+    kept = documents.join(first, id_col, "left_semi").unionByName(documents.where(F.col(id_col).isNull()))
+    repeated = documents.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, id_col, "left_anti").unionByName(
+            kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))
+    return kept.select(*documents.columns)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.spans import SPANS_TYPE, Span, spans_array, uncovered
+from touchline.llm.columns import free_name
+from touchline.llm.spans import SPANS_TYPE, Cover, Span, spans_array
 from touchline.session import work_root
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -76,10 +77,11 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: Counter = Counter()
         for text in batch.column(0).to_pylist():
             spans = base_spans(text or "")
+            free = Cover(spans)
             for _, start, end, _ in spans:
                 a, b = max(0, start - NEAR_CHARS), end + NEAR_CHARS
                 near = [m[0].lower() for m in WORD.finditer(text, a, b)
-                        if uncovered(m.start(), m.end(), spans) and (m.start() > a or not a) and (m.end() < b)]
+                        if free.leaves(m.start(), m.end()) and (m.start() > a or not a) and (m.end() < b)]
                 around = zlib.crc32(" ".join(near).encode())
                 met.update((text[start:end], term, around) for term in set(near))
         yield pa.RecordBatch.from_arrays(
@@ -128,12 +130,16 @@ def revealing_terms(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return pairs.join(total, "term").where(F.col("together") >= F.col("total") * MIN_POSTERIOR).select("term").checkpoint()
 
 
-def _with_terms(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``documents`` with ``_terms``: places of revealing terms, null where there are none."""
+def _with_terms(documents: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """``documents`` with a column of the places of revealing terms, null where there are none, and its name.
+
+    A document is known by its id and text together: places found in one text are never used in another.
+    """
     kind = "array<struct<start:bigint,end:bigint>>"
+    name, key = free_name(documents, "terms"), free_name(documents, "key")
     terms = revealing_terms(documents, text_col)
     if terms.isEmpty():
-        return documents.withColumn("_terms", F.lit(None).cast(kind))
+        return documents.withColumn(name, F.lit(None).cast(kind)), name
     bits = _word_filter(terms)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +156,19 @@ def _with_terms(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
             i, word, start, end = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(i, pa.int64())), pa.array(word, pa.string()),
-                 pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["_of", "term", "start", "end"])
+                 pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["of", "term", "start", "end"])
 
-    rows = documents.select(id_col, text_col)
-    found = rows.mapInArrow(places, f"_of {rows.schema[id_col].dataType.simpleString()}, term string, "
-                                    "start bigint, end bigint").join(terms, "term")
-    grouped = found.groupBy("_of").agg(F.collect_set(F.struct("start", "end")).alias("_terms"))
-    return documents.join(grouped, F.col(id_col) == F.col("_of"), "left").drop("_of")
+    keyed = documents.withColumn(key, F.xxhash64(id_col, text_col))
+    found = keyed.select(key, text_col) \
+        .mapInArrow(places, "of bigint, term string, start bigint, end bigint").join(terms, "term")
+    grouped = found.groupBy(F.col("of").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(name))
+    return keyed.join(grouped, key, "left").select(*documents.columns, name), name
 
 
 def _all_spans(text: str | None, terms: list[dict] | None) -> list[Span]:
     found = base_spans(text or "")
-    found += [("term", t["start"], t["end"], False) for t in terms or [] if uncovered(t["start"], t["end"], found)]
+    free = Cover(found)
+    found += [("term", t["start"], t["end"], False) for t in terms or [] if free.leaves(t["start"], t["end"])]
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(found, key=lambda s: (s[1], order[s[0]]))
 
@@ -169,15 +176,15 @@ def _all_spans(text: str | None, terms: list[dict] | None) -> list[Span]:
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and the spans that are or reveal personal data.
 
-    Null and empty texts have none. Ids must be unique for terms to be placed
-    once; other columns are not read. An empty table gives no rows.
+    Null and empty texts have none. Repeated rows are each scanned on their
+    own; other columns are not read. An empty table gives no rows.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [_all_spans(t, x) for t, x in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), spans_array(spans)], [id_col, "spans"])
 
-    rows = _with_terms(documents.select(id_col, text_col), id_col, text_col).select(id_col, text_col, "_terms")
+    rows, _ = _with_terms(documents.select(id_col, text_col), id_col, text_col)
     return rows.mapInArrow(scan, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, spans {SPANS_TYPE}")
 
 
@@ -194,15 +201,15 @@ def mask(text: str, spans: list[Span]) -> str:
 def sanitise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with personal data in the text generalised to its kind. Null texts stay null."""
     names, schema = documents.columns, documents.schema
+    rows, found = _with_terms(documents, id_col, text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = batch.column("_terms").to_pylist()
+            terms = batch.column(found).to_pylist()
             texts = [None if t is None else mask(t, _all_spans(t, x))
                      for t, x in zip(batch.column(text_col).to_pylist(), terms)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if name == text_col else batch.column(name)
                  for name in names], names)
 
-    return _with_terms(documents, id_col, text_col).select(*names, "_terms") \
-        .mapInArrow(clean, schema)
+    return rows.mapInArrow(clean, schema)

@@ -126,5 +126,6 @@ def judge_quality(documents: DataFrame, text_col: str = "text", rules: tuple[Rul
 
 
 def keep_good(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that pass, with their own columns only."""
-    return judge_quality(documents, text_col).where("_kept").select(*documents.columns)
+    """The documents that pass, with their own columns only, whatever these are called."""
+    whole = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_col).alias("text"))
+    return judge_quality(whole, "text").where("_kept").select("row.*")

@@ -6,6 +6,8 @@ whether a fixed pattern found it (``base``) or a statistical model.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +46,20 @@ def base_digest(spans: Column) -> Column:
     return F.sha2(joined(F.filter(spans, lambda s: s["base"])), 256)
 
 
-def uncovered(start: int, end: int, taken: list[Span]) -> bool:
-    """Whether no span of ``taken`` overlaps ``start`` to ``end``."""
-    return all(end <= s[1] or start >= s[2] for s in taken)
+class Cover:
+    """What a list of spans covers, for looking up many places in it."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end, _ in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def leaves(self, start: int, end: int) -> bool:
+        """Whether no span overlaps ``start`` to ``end``."""
+        after = bisect_right(self.ends, start)
+        return after == len(self.ends) or end <= self.starts[after]

@@ -6,23 +6,34 @@ the address, for a whole batch of addresses in numpy; ``*`` is a self-loop on
 the position before it and ``?`` a position that every character fits.
 
 Rules are matched against ``.host#path``: neither part can hold ``#``, so a
-rule on a host and its subdomains is the glob ``*.host#/path*``.
+rule on a host and its subdomains is the glob ``*.host#/path*``. Listed rules
+see the path as written. General patterns see the canonical address: in lower
+case, percent-encoding resolved, repeated slashes and dot segments removed, so
+that no spelling hides a match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+JUDGED_ROWS = 2000
+STATE_WORDS = 2_000_000  # of the masks simulated together, 16 MB
+
+
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is a glob over ``.host#path``; ``name`` marks a listed rule, None a general pattern."""
+    """``pattern`` is a glob over ``.host#path``; ``name`` marks a listed rule, None a general pattern.
+
+    General patterns are written in lower case.
+    """
 
     pattern: str
     verdict: str
@@ -50,6 +61,43 @@ GENERAL_RULES = tuple(Rule(pattern, "block") for pattern in (
 ))
 
 
+def read_rules(spark: SparkSession, path: str) -> tuple[Rule, ...]:
+    """Rules from a text file, one a line: ``block`` or ``allow``, a space, and an address or pattern.
+
+    ``block example.com/de/`` is a listed rule; with a ``*`` or ``?``, as in
+    ``allow *.edu#*casino*``, it is a general pattern. Empty lines and those
+    that start with ``#`` are skipped; any other line is an error.
+    """
+    rules = []
+    for (line,) in spark.read.text(path).collect():
+        verdict, _, target = line.strip().partition(" ")
+        if not verdict or verdict.startswith("#"):
+            continue
+        if verdict not in ("allow", "block") or not target.strip():
+            raise ValueError(f"no rule: {line!r}")
+        target = target.strip()
+        is_glob = "*" in target or "?" in target
+        rules.append(Rule(target.lower(), verdict) if is_glob else listed_rule(verdict, target))
+    return tuple(rules)
+
+
+def canonical(host: str, path: str) -> str:
+    """The address that general patterns see."""
+    for _ in range(3):  # encoded more than once to get past filters
+        plain = unquote(path)
+        if plain == path:
+            break
+        path = plain
+    parts: list[str] = []
+    for part in path.split("/"):
+        if part == ".." and parts:
+            parts.pop()
+        elif part not in ("", ".", ".."):
+            parts.append(part)
+    end = "/" if path.endswith("/") and parts else ""
+    return f".{unquote(host).rstrip('.').lower()}#{'/' if path else ''}{'/'.join(parts).lower()}{end}"
+
+
 class GlobAutomaton:
     """All globs of a list, simulated together."""
 
@@ -88,6 +136,11 @@ class GlobAutomaton:
 
     def match(self, texts: list[str]) -> np.ndarray:
         """Boolean matrix: one row per text, one column per glob. An empty glob matches nothing."""
+        at_once = max(1, STATE_WORDS // self.words)
+        parts = [self._match(texts[i:i + at_once]) for i in range(0, len(texts), at_once)]
+        return np.concatenate(parts) if parts else np.zeros((0, len(self.last)), bool)
+
+    def _match(self, texts: list[str]) -> np.ndarray:
         lengths = np.array([len(t) for t in texts], np.int64)
         order = np.argsort(-lengths, kind="stable")
         lengths = lengths[order]
@@ -125,22 +178,27 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """One row per page: host, path, the listed rule that decided, and the verdict.
 
     The longest fitting listed rule wins (of equal ones the first). Without
-    one, a page is blocked if a general blocking pattern fits, else allowed.
+    one the longest fitting general pattern decides, and without that the page
+    is allowed.
     Null and malformed addresses have empty parts and are allowed. Repeated
     rows are judged each on their own; other columns are not read.
     """
     by_length = sorted((r for r in rules if r.name is not None), key=lambda r: -len(r.name))
-    general = [r for r in rules if r.name is None and r.verdict == "block"]
+    general = sorted((r for r in rules if r.name is None), key=lambda r: -len(r.pattern))
     names = np.array([r.name for r in by_length] + [None], object)
     verdicts = np.array([r.verdict for r in by_length] + [""], object)
+    decided = np.array([r.verdict for r in general] + ["allow"], object)
+
+    def first(hits: np.ndarray) -> np.ndarray:
+        """Column of each row's first hit; the number of columns if there is none."""
+        return np.column_stack([hits, np.ones(len(hits), bool)]).argmax(axis=1)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = GlobAutomaton([r.pattern for r in [*by_length, *general]])
-        for batch in batches:
+        exact, loose = (GlobAutomaton([r.pattern for r in some]) for some in (by_length, general))
+        for batch in (b.slice(at, JUDGED_ROWS) for b in batches for at in range(0, b.num_rows, JUDGED_ROWS)):
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            hits = automaton.match([f".{h}#{p}" for h, p in zip(hosts, paths)])
-            listed = np.column_stack([hits[:, :len(by_length)], np.ones(len(hits), bool)]).argmax(axis=1)
-            other = np.where(hits[:, len(by_length):].any(axis=1), "block", "allow")
+            listed = first(exact.match([f".{h}#{p}" for h, p in zip(hosts, paths)]))
+            other = decided[first(loose.match([canonical(h, p) for h, p in zip(hosts, paths)]))]
             verdict = np.where(listed < len(by_length), verdicts[listed], other)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(2), pa.array(names[listed].tolist(), pa.string()),
