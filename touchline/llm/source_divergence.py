@@ -26,8 +26,8 @@ from touchline.session import pinned
 MIN_DOCS = 10  # documents of the language that must hold a term
 TOP_TERMS = 10
 SCALE = 1_000_000_000  # shares are whole numbers of billionths
-HELD_TERMS = 400_000  # counted by a task before it passes them on
-CELLS = 2_000_000  # of the matrix of terms by sources that one comparison holds
+HELD_TERMS = 600_000  # counted by a task before it passes them on
+CELLS = 250_000  # of the matrix of terms by sources that one comparison holds
 PIECE = 1 << 22
 
 # A-Z to lower case; every other byte below 128 parts terms. UTF-8 has no such bytes within other characters.
@@ -48,14 +48,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses: dict[tuple[str, str], tuple[Counter, Counter]] = {}
     held = 0
 
-    def flush() -> pa.RecordBatch:
-        rows = [(lang, source, term, n, docs[term]) for (lang, source), (total, docs) in uses.items()
-                for term, n in total.items()]
-        columns = list(zip(*rows)) if rows else [()] * 5
-        kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        arrays[2] = arrays[2].cast(pa.string())
-        return pa.RecordBatch.from_arrays(arrays, ["lang", "source", "term", "n", "docs"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (total, docs) in uses.items():
+            if total:
+                terms = list(total)
+                counts = (np.fromiter(total.values(), np.int64, len(terms)),
+                          np.fromiter(map(docs.__getitem__, terms), np.int64, len(terms)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)),
+                     pa.array(terms, pa.binary()).cast(pa.string()), *map(pa.array, counts)],
+                    ["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         texts = batch.column(2).cast(pa.binary())
@@ -68,9 +70,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs.update(own)
             held += len(total) - before
             if held > HELD_TERMS:
-                yield flush()
+                yield from flush()
                 uses, held = {}, 0
-    yield flush()
+    yield from flush()
 
 
 def divergence(p, q):
@@ -95,13 +97,14 @@ def term_counts(documents: DataFrame, digest: Callable[[Column], Column] = F.xxh
     rows = documents.mapInArrow(_counted, "lang string, source string, term string, n bigint, docs bigint")
     parts = pinned(rows.withColumn("digest", digest(F.col("term"))))
     sums = F.sum("n").alias("n"), F.sum("docs").alias("docs")
-    counts = pinned(parts.groupBy("lang", "source", "digest").agg(*sums).withColumn("split", F.lit("")))
-    frequent = counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    texts = pinned(parts.join(frequent.select("digest").distinct(), "digest", "left_semi")
-                   .groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")))
+    # Most terms are too rare to be kept, and go no further than this count.
+    frequent = parts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+    held = pinned(parts.join(frequent.select("lang", "digest"), ["lang", "digest"], "left_semi"))
+    texts = pinned(held.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")))
+    counts = held.groupBy("lang", "source", "digest").agg(*sums).withColumn("split", F.lit(""))
     shared = texts.where("low <> high").select("digest")
     if not shared.isEmpty():
-        apart = parts.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", "term").agg(*sums)
+        apart = held.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", "term").agg(*sums)
         counts = counts.join(shared, "digest", "left_anti") \
             .unionByName(apart.withColumnRenamed("term", "split"))
     kept = counts.groupBy("lang", "digest", "split").agg(F.sum("n").alias("total"), F.sum("docs").alias("docs")) \
