@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from touchline.session import pinned
 
-DEPTH = 5  # bytes of the longest context; with the byte that follows they fit a 64-bit integer
+DEPTH = 5  # bytes of the longest context; with the byte that follows they are three pairs
 NEAR = 3  # of these, the latest bytes by which the lower tree is dealt to tasks
 BLOCK_BYTES = 64_000_000
 PIECE = 4_000_000  # bytes looked at together
@@ -63,10 +63,8 @@ def _windows(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         piece = data[max(0, start - DEPTH):start + PIECE]
         if start == 0:
             piece = np.concatenate([np.full(DEPTH, BEFORE[0], np.uint8), piece])
-        windows = np.zeros(len(piece) - DEPTH, np.int64)
-        for k in range(DEPTH + 1):
-            windows <<= 8
-            windows |= piece[k:len(piece) - DEPTH + k]
+        pairs = piece[:-1].astype(np.int64) << 8 | piece[1:]
+        windows = pairs[:-4] << 32 | pairs[2:-2] << 16 | pairs[4:]
         yield start, windows, piece[DEPTH:] != BEFORE[0]
 
 
