@@ -333,3 +333,11 @@ def empty_stat_results(stat_calls: DataFrame) -> DataFrame:
         .where(F.col("match_id").isNotNull() & (F.col("any_rows") == 0) & (F.col("empty_calls") > 0))
         .select("match_id", "empty_calls", "last_requested_at")
     )
+
+
+def answered_matches(stat_calls: DataFrame) -> DataFrame:
+    """Matches whose statistics have landed, at least in part, and the first date (``answered_on``)."""
+    calls = classify_stat_calls(stat_calls, "response: ARRAY<STRUCT<_no_member: STRING>>") \
+        .select("match_id", F.when(F.size("response") > 0, F.col("landed_at").cast("date")).alias("landed_on"))
+    return calls.groupBy("match_id").agg(F.min("landed_on").alias("answered_on")) \
+        .where(F.col("match_id").isNotNull() & F.col("answered_on").isNotNull())

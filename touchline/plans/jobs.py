@@ -20,7 +20,7 @@ from touchline.operators import marts as mo
 from touchline.operators import quality as q
 from touchline.operators import quota
 from touchline.operators import reports as r
-from touchline.operators import seasons
+from touchline.operators import seasons, strength, tracking
 from touchline.plans.marts import Models, build_models, materialize_marts, publish_staging_views, read_mart, write_mart
 from touchline.session import new_work_dir, pinned
 from touchline.sources.tables import Tables
@@ -319,12 +319,43 @@ def dashboard_charts(spark: SparkSession, source_dir: str, mart_dir: str | None
 
 # Seasons and quota ----------------------------------------------------------------
 
-def league_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Standings per league and season from the newest listing of each fixture."""
+def _season_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Listings with their request, written once, and the names of stored and new teams."""
     t = Tables(spark, source_dir)
     calls = t.fixture_calls.withColumn("request_season", F.col("season"))
     listings = pinned(feeds.fixture_listings(calls, ["league_id", "request_season", "requested_at"]))
-    return seasons.league_table(listings, t.teams.select("team_id", "team_name").unionByName(c.new_teams(listings, t.teams)))
+    return listings, t.teams.select("team_id", "team_name").unionByName(c.new_teams(listings, t.teams))
+
+
+def league_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standings per league and season from the newest listing of each fixture."""
+    return seasons.league_table(*_season_inputs(spark, source_dir))
+
+
+def _newest_fixtures(listings: DataFrame) -> DataFrame:
+    return pinned(seasons.newest_listings(listings, ["league_id", F.col("request_season").alias("season"), "status",
+                                                     "home_team_id", "away_team_id", "home_goals", "away_goals"]))
+
+
+def team_strength(spark: SparkSession, source_dir: str, prior: float = strength.PRIOR_GOALS) -> DataFrame:
+    """Every team's attack and defence, allowing for its opponents and for home advantage."""
+    listings, names = _season_inputs(spark, source_dir)
+    games = strength.scored_games(_newest_fixtures(listings))
+    ratings = strength.team_strength(games, strength.goal_means(games) or (0.0, 0.0), pinned, prior)
+    return ratings.join(names, "team_id", "left").select("team_id", "team_name", "matches", "attack", "defence")
+
+
+def season_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the chances of every open fixture, and adds what they promise to the points so far."""
+    listings, names = _season_inputs(spark, source_dir)
+    newest = _newest_fixtures(listings)
+    games = strength.scored_games(newest)
+    means = strength.goal_means(games)
+    if means is None:  # without any rated team there is nothing to forecast from
+        newest, means = newest.limit(0), (0.0, 0.0)
+    ratings = strength.team_strength(games, means, pinned)
+    chances = _write_table(strength.open_fixture_chances(newest, ratings, means), output_dir, "fixture-chances")
+    return strength.season_forecast(chances, seasons.league_table(listings, names), names)
 
 
 def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,3 +379,19 @@ def quota_usage(spark: SparkSession, source_dir: str, daily_quota: int = 100) ->
     """Daily use of the API quota, and the requests that were in vain."""
     t = Tables(spark, source_dir)
     return quota.quota_usage(pinned(quota.call_results(t.fixture_calls, t.stat_calls)), daily_quota)
+
+
+# Collection over time -------------------------------------------------------------
+
+def fixture_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each fixture was moved, postponed, played or corrected."""
+    return tracking.fixture_history(feeds.fixture_listings(Tables(spark, source_dir).fixture_calls, ["requested_at"]))
+
+
+def collection_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many finished matches waited for their statistics on each day."""
+    t = Tables(spark, source_dir)
+    landed = t.fixture_calls.select("landed_at").unionByName(t.stat_calls.select("landed_at"))
+    return tracking.collection_backlog(
+        feeds.fixture_listings(t.fixture_calls, ["landed_at"]), pinned(feeds.answered_matches(t.stat_calls)), t.match_stats,
+        landed.agg(F.max("landed_at").cast("date").alias("day")))
