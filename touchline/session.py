@@ -73,7 +73,7 @@ def pinned(df: DataFrame) -> DataFrame:
     gives later joins the table's real size.
     """
     path = new_work_dir(df.sparkSession, "pinned")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
