@@ -86,7 +86,7 @@ def test_small_blocks_give_the_same_scores(spark, monkeypatch):
 
 def test_long_texts_are_scored_in_pieces(monkeypatch):
     texts = [(t or "") * 3 for t in TEXTS]
-    docs = pa.table({"id": range(len(texts)), "text": texts})
+    docs = pa.table({"id": range(len(texts)), "text": texts, "trained": [False] * len(texts)})
     (_, windows, real), = context_tree._windows([t.lower().encode() for t in texts])
     distinct = np.unique(windows[real])
     words = sorted({w for t in texts for w in t.lower().encode().split()})

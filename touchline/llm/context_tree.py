@@ -265,9 +265,19 @@ def learn(counts: DataFrame) -> DataFrame:
 
 
 def _score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
-    """Model and word scores of a block's documents, from the values of all its windows and words."""
+    """Model and word scores of a block's documents.
+
+    ``values`` has all its windows, and the words that other blocks hold too; the rest are counted here.
+    """
     words, held = values.filter(values["word"].is_valid()), values.filter(values["window"].is_valid())
-    known = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
+    own: Counter = Counter()
+    for batch in docs.filter(docs["trained"]).to_batches(max_chunksize=SCORED_TEXTS):
+        own[END_WORD] += batch.num_rows
+        for text in _texts(batch.column("text")):
+            for some in _words(text):
+                own.update(some)
+    known = dict(zip(own, np.log10(np.fromiter(own.values(), np.float64, len(own)) + 1).tolist()))
+    known.update(zip(words["word"].to_pylist(), words["value"].to_pylist()))
     order = np.argsort(held["window"].to_numpy())
     windows, logs = held["window"].to_numpy()[order], held["value"].to_numpy()[order]
     out = []
@@ -320,14 +330,14 @@ def score_texts(documents: DataFrame, trained: Column, id_col: str = "doc_id", t
     uses = pinned(rows.select("block", "text", "trained").mapInArrow(_block_counts, WINDOWS_TYPE))
     windows, words = uses.where("window is not null"), uses.where("word is not null")
     values = learn(windows.groupBy("window").agg(F.sum("n").alias("n")))
-    totals = pinned(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"))
+    totals = pinned(words.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("blocks")).where("n > 0"))
     size, kinds = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     wanted = windows.select("block", "window").join(values, "window") \
         .select("block", "window", F.lit(None).cast("binary").alias("word"), "value") \
-        .unionByName(words.select("block", "word").join(totals, "word").select(
+        .unionByName(words.select("block", "word").join(totals.where("blocks > 1"), "word").select(
             "block", F.lit(None).cast("bigint").alias("window"), "word", F.log10(F.col("n") + 1.0).alias("value")))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.select("block", "id", "text").groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
+    scored = rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
         _score_block, f"id {kind}, n_tokens bigint, n_known bigint, word_score double, score double, bits_per_byte double")
     per_token = float(np.log10(size + kinds + 1))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(size).cast("bigint").alias("train_tokens"),

@@ -95,11 +95,13 @@ def term_counts(documents: DataFrame, digest: Callable[[Column], Column] = F.xxh
     share a digest, else empty.
     """
     rows = documents.mapInArrow(_counted, "lang string, source string, term string, n bigint, docs bigint")
-    parts = pinned(rows.withColumn("digest", digest(F.col("term"))))
+    parts = pinned(rows).withColumn("digest", digest(F.col("term")))
     sums = F.sum("n").alias("n"), F.sum("docs").alias("docs")
-    # Most terms are too rare to be kept, and go no further than this count.
-    frequent = parts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    held = pinned(parts.join(frequent.select("lang", "digest"), ["lang", "digest"], "left_semi"))
+    # Most terms are too rare to be kept, and go no further than this count. Written first, the others are broadcast
+    # if they measure small, and then no text is shuffled to pick them.
+    frequent = pinned(parts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+                      .select("lang", "digest"))
+    held = pinned(parts.join(frequent, ["lang", "digest"], "left_semi"))
     texts = pinned(held.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")))
     counts = held.groupBy("lang", "source", "digest").agg(*sums).withColumn("split", F.lit(""))
     shared = texts.where("low <> high").select("digest")
