@@ -251,3 +251,122 @@ def test_only_pending_calls_are_read_again(spark, built_dir, tmp_path):
                for calls in (t.fixture_calls, t.stat_calls)]
     assert [r.call_id for r in load.load_calls(spark, *guarded, store).collect()] == [2]
     assert store.seen_calls().count() == 18
+
+
+def sequential_recovery(fixtures, stats, rejected, names, match_ids, keys):
+    """Plain recovery: goes through the rejected calls and judges and stores one row after another."""
+    names, match_ids, keys = dict(names), set(match_ids), set(keys)
+    report = set()
+    for call in sorted(rejected):
+        fr = {r["position"]: r for r in fixtures if r["call_id"] == call}
+        sr = {r["position"]: r for r in stats if r["call_id"] == call}
+        new = {}
+        for position, r in sorted(fr.items()):
+            for tid, name in ((r["home_team_id"], r["home_team"]), (r["away_team_id"], r["away_team"])):
+                if tid is not None and name is not None and tid not in names:
+                    new.setdefault(tid, (name, position))
+        good = {}
+        for tid, (name, position) in new.items():
+            others = {i for i, n in [*names.items(), *((i, n) for i, (n, _) in new.items())] if n == name and i != tid}
+            rules = ["name_on_two_ids"] * bool(others) + ["too_long"] * (len(name) > schema.TEAM_NAME_MAX)
+            report.add((call, "teams", position, tid, None, not rules, tuple(rules)))
+            if not rules:
+                good[tid] = name
+        names.update(good)
+        offered = set()
+        for position, r in sorted(fr.items()):
+            fid = r["fixture_id"]
+            if fid is not None and (fid in match_ids or fid in offered):
+                continue
+            rules = ["foreign_key"] * any(t is not None and t not in names for t in (r["home_team_id"], r["away_team_id"]))
+            rules += ["null_key"] * (fid is None)
+            rules += ["too_long"] * (fid is not None and (len(r["status"] or "") > schema.STATUS_MAX
+                                                          or len(r["round"] or "") > schema.ROUND_MAX))
+            report.add((call, "matches", position, None, fid, not rules, tuple(rules)))
+            offered.add(fid)
+            if not rules:
+                match_ids.add(fid)
+        offered = set()
+        for position, r in sorted(sr.items()):
+            key = mid, tid = r["match_id"], r["team_id"]
+            if key in keys or key in offered:
+                continue
+            rules = ["bad_value"] * bool(r["unconvertible"])
+            rules += ["foreign_key"] * ((tid is not None and tid not in names) or (mid is not None and mid not in match_ids))
+            rules += ["null_key"] * (mid is None)
+            report.add((call, "match_stats", position, tid, mid, not rules, tuple(rules)))
+            offered.add(key)
+            if not rules:
+                keys.add(key)
+    return report
+
+
+def recovered(spark, directory):
+    rows = load.rejected_call_recovery(spark, directory).collect()
+    found = {(r.call_id, r.table_name, r.position, r.team_id, r.match_id, r.recovered, tuple(r.rules)) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def plain_recovery(spark, directory):
+    store_dir = new_work_dir(spark, "test-recovery")
+    log = load.store_load(spark, directory, store_dir).collect()
+    t, store = Tables(spark, directory), load.Store(spark, store_dir)
+    return sequential_recovery(
+        [r.asDict() for r in feeds.fixture_feed(t.fixture_calls).collect()],
+        [r.asDict() for r in feeds.stats_feed(t.stat_calls).collect()],
+        [r.call_id for r in log if not r.accepted],
+        [(r.team_id, r.team_name) for r in store.table("teams").collect()],
+        [r.match_id for r in store.table("matches").collect()],
+        [(r.match_id, r.team_id) for r in store.table("match_stats").collect()])
+
+
+def test_recovery_matches_judging_row_by_row(spark, sf001, built_dir):
+    found = recovered(spark, built_dir)
+    assert found == plain_recovery(spark, built_dir)
+    assert {r[5] for r in found} == {True, False}
+    assert recovered(spark, sf001) == plain_recovery(spark, sf001)
+
+
+def test_recovered_rows_are_stored_and_others_quarantined(spark):
+    """Each row's fate is worked out by hand; names are made up for the test."""
+    directory = new_work_dir(spark, "test-recovery-input")
+    body = lambda *items: json.dumps({"response": list(items)})
+    none = listing(None, (1, "Alder"), (1, "Alder"))
+    fixture_rows = [
+        (1, body(none, listing(200, (10, "Juniper"), (11, "Kestrel")), listing(201, (12, "Alder"), (1, "Alder")))),
+        (2, body(none, listing(202, (13, "Juniper"), (10, "Late name")))),  # the name went to team 10
+        (3, body(none, listing(200, (10, "Juniper"), (13, "Lark")))),       # match 200 is stored, team 13 is not
+        (4, body(none, listing(203, (14, "Moor"), (15, "Moor")), listing(204, (13, None), (11, None)))),
+    ]
+    stat_rows = [(5, 200, body(team_stats(10), team_stats(99))), (6, 200, body(team_stats(10, "1%"), team_stats(11, "x"))),
+                 (7, None, body(team_stats(10)))]
+    frames = {
+        "fixture_calls": spark.createDataFrame([(c, 900, 2024, None, None, None, 200, b) for c, b in fixture_rows],
+                                               schema.FIXTURE_CALLS),
+        "stat_calls": spark.createDataFrame([(c, m, None, None, 200, b) for c, m, b in stat_rows], schema.STAT_CALLS),
+        "teams": spark.createDataFrame([(1, "Alder")], schema.TEAMS),
+        "matches": spark.createDataFrame([], schema.MATCHES), "match_stats": spark.createDataFrame([], schema.MATCH_STATS)}
+    for name, df in frames.items():
+        df.write.parquet(f"{directory}/{name}.parquet")
+    store_dir = new_work_dir(spark, "test-recovery-store")
+    rows = {(r.call_id, r.table_name, r.position, r.team_id, r.match_id): r.rules
+            for r in load.rejected_call_recovery(spark, directory, store_dir).collect()}
+    assert rows == {
+        **{(c, "matches", 0, None, None): ["null_key"] for c in (1, 2, 3, 4)},
+        (1, "teams", 1, 10, None): [], (1, "teams", 1, 11, None): [], (1, "teams", 2, 12, None): ["name_on_two_ids"],
+        (1, "matches", 1, None, 200): [], (1, "matches", 2, None, 201): ["foreign_key"],
+        (2, "teams", 1, 13, None): ["name_on_two_ids"], (2, "matches", 1, None, 202): ["foreign_key"],
+        (3, "teams", 1, 13, None): [],
+        (4, "teams", 1, 14, None): ["name_on_two_ids"], (4, "teams", 1, 15, None): ["name_on_two_ids"],
+        (4, "matches", 1, None, 203): ["foreign_key"], (4, "matches", 2, None, 204): [],
+        (5, "match_stats", 0, 10, 200): [], (5, "match_stats", 1, 99, 200): ["foreign_key"],
+        (6, "match_stats", 1, 11, 200): ["bad_value"],
+        (7, "match_stats", 0, 10, None): ["null_key"],
+    }
+    store = load.Store(spark, store_dir)
+    assert {(r.team_id, r.team_name, r.added_by) for r in store.table("teams").collect()} == {
+        (1, "Alder", None), (10, "Juniper", 1), (11, "Kestrel", 1), (13, "Lark", 3)}
+    assert {(r.match_id, r.added_by) for r in store.table("matches").collect()} == {(200, 1), (204, 4)}
+    assert [(r.match_id, r.team_id, r.added_by) for r in store.table("match_stats").collect()] == [(200, 10, 5)]
+    assert store.table("quarantine").count() == sum(map(bool, rows.values()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline import schema
 from touchline.operators import candidates as c
-from touchline.operators import feeds
+from touchline.operators import clubs, feeds
 from touchline.operators import marts as mo
 from touchline.operators import quality as q
 from touchline.operators import quota
@@ -395,3 +395,15 @@ def collection_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return tracking.collection_backlog(
         feeds.fixture_listings(t.fixture_calls, ["landed_at"]), pinned(feeds.answered_matches(t.stat_calls)), t.match_stats,
         landed.agg(F.max("landed_at").cast("date").alias("day")))
+
+
+def club_registry(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                  mart_dir: str | None = None) -> DataFrame:
+    """Writes which team ids are one club, and the team statistics with one row per club (``club_stats``)."""
+    t = Tables(spark, source_dir)
+    named = clubs.named_teams(feeds.fixture_listings(t.fixture_calls, ["requested_at"]), t.teams)
+    registry = _write_table(clubs.club_registry(named, pinned), output_dir, "club-registry")
+    # Two clubs never share a name, so grouping by name is grouping by club.
+    names = registry.select("team_id", F.col("club_name").alias("team_name"))
+    write_mart(mo.team_stats(t.match_stats, names), mart_dir or new_work_dir(spark, "marts"), "club_stats")
+    return registry
