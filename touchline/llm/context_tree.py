@@ -29,7 +29,7 @@ from touchline.session import pinned
 DEPTH = 5  # bytes of the longest context; with the byte that follows they are three pairs
 NEAR = 3  # of these, the latest bytes by which the lower tree is dealt to tasks
 BLOCK_BYTES = 64_000_000
-PIECE = 4_000_000  # bytes looked at together
+PIECE = 1_000_000  # bytes looked at together; a task holds some hundred bytes for each
 PART_WINDOWS = 250_000
 SCORED_TEXTS = 2000  # at most 65,536, for their number to fit beside a window
 BEFORE, AFTER = b"\xff", b"\xfe"  # around each text; neither occurs in UTF-8
@@ -213,7 +213,7 @@ def _window_values(part: pa.Table, above: pa.Table) -> pa.Table:
         chance, reach = chance + reach * stop * one, reach * (1 - stop)
         chance, reach = chance[place], reach[place]
     answered = np.log10(np.where(bits == 1, chance, 1 - chance)).reshape(8, -1)
-    return pa.table({"window": windows, "value": answered.sum(axis=0)})
+    return pa.table({"window": windows, "value": answered.sum(axis=0).astype(np.float32)})
 
 
 def _upper_tree(nodes: DataFrame) -> DataFrame:
@@ -249,7 +249,8 @@ def learn(counts: DataFrame) -> DataFrame:
     """``window`` and ``value``: the log probability (base 10) of its last byte after the others.
 
     ``counts`` has every window to be scored once, with its uses in training
-    texts (``n``), zero for those never seen. All windows whose context ends
+    texts (``n``), zero for those never seen. Values have single precision,
+    about seven digits, and are added up in double. All windows whose context ends
     with the same three bytes are treated together; at most 256 ** 3 exist.
     """
     held = pinned(counts)
@@ -261,7 +262,7 @@ def learn(counts: DataFrame) -> DataFrame:
 
     nodes = pinned(held.groupBy(part("window")).applyInArrow(_near_nodes, NODES_TYPE))
     return held.groupBy(part("window")).cogroup(_upper_tree(nodes).groupBy(part("node"))) \
-        .applyInArrow(_window_values, "window bigint, value double")
+        .applyInArrow(_window_values, "window bigint, value float")
 
 
 def _score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
@@ -332,8 +333,9 @@ def score_texts(documents: DataFrame, trained: Column, id_col: str = "doc_id", t
     values = learn(windows.groupBy("window").agg(F.sum("n").alias("n")))
     totals = pinned(words.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("blocks")).where("n > 0"))
     size, kinds = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # Value and window, which differ from row to row, stand side by side: the rest of a row then compresses best.
     wanted = windows.select("block", "window").join(values, "window") \
-        .select("block", "window", F.lit(None).cast("binary").alias("word"), "value") \
+        .select("block", F.lit(None).cast("binary").alias("word"), F.col("value").cast("double").alias("value"), "window") \
         .unionByName(words.select("block", "word").join(totals.where("blocks > 1"), "word").select(
             "block", F.lit(None).cast("bigint").alias("window"), "word", F.log10(F.col("n") + 1.0).alias("value")))
     kind = rows.schema["id"].dataType.simpleString()
