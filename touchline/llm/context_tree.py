@@ -30,7 +30,7 @@ DEPTH = 5  # bytes of the longest context; with the byte that follows they are t
 NEAR = 3  # of these, the latest bytes by which the lower tree is dealt to tasks
 BLOCK_BYTES = 64_000_000
 PIECE = 1_000_000  # bytes looked at together; a task holds some hundred bytes for each
-PART_WINDOWS = 250_000
+PART_WINDOWS = 100_000
 SCORED_TEXTS = 2000  # at most 65,536, for their number to fit beside a window
 BEFORE, AFTER = b"\xff", b"\xfe"  # around each text; neither occurs in UTF-8
 END_WORD = b""
@@ -96,11 +96,11 @@ def _in_blocks(documents: DataFrame) -> DataFrame:
     """``documents`` with ``block``: a number shared by neighbours of about ``BLOCK_BYTES`` together. Written,
     since only then the numbers stay."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held = TaskContext.get().partitionId() << 32, 0
+        task, held = TaskContext.get().partitionId(), 0
         for batch in batches:
             sizes = np.array([len(t.as_buffer()) for t in batch.column("text").cast(pa.binary())], np.int64)
             held += np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + held // BLOCK_BYTES)],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + (held // BLOCK_BYTES << 32))],
                                              [*batch.schema.names, "block"])
             held = int(held[-1]) if len(sizes) else held
 
@@ -134,7 +134,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     keys = np.sort(found[real])
                     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else []
                     windows.append((keys[first], np.diff(np.append(first, len(keys))) * use))
-                if len(windows) > 30:
+                if len(windows) > 10:
                     windows = [_added_up(*(np.concatenate(x) for x in zip(*windows)))]
                 for text in part:
                     for some in _words(text):
@@ -333,9 +333,9 @@ def score_texts(documents: DataFrame, trained: Column, id_col: str = "doc_id", t
     values = learn(windows.groupBy("window").agg(F.sum("n").alias("n")))
     totals = pinned(words.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("blocks")).where("n > 0"))
     size, kinds = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # Value and window, which differ from row to row, stand side by side: the rest of a row then compresses best.
-    wanted = windows.select("block", "window").join(values, "window") \
-        .select("block", F.lit(None).cast("binary").alias("word"), F.col("value").cast("double").alias("value"), "window") \
+    # The bytes that differ from row to row stand side by side: the rest of a row then compresses best.
+    wanted = windows.select("window", "block").join(values, "window") \
+        .select(F.lit(None).cast("binary").alias("word"), F.col("value").cast("double").alias("value"), "window", "block") \
         .unionByName(words.select("block", "word").join(totals.where("blocks > 1"), "word").select(
             "block", F.lit(None).cast("bigint").alias("window"), "word", F.log10(F.col("n") + 1.0).alias("value")))
     kind = rows.schema["id"].dataType.simpleString()
