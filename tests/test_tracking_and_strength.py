@@ -109,6 +109,19 @@ def test_ratings_explain_all_results_and_forecast_the_rest(spark):
     assert rows[0].expected_points == pytest.approx(10 + sum(3 * r.win + r.draw for r in both))
 
 
+def test_rating_steps_send_no_table_through_the_driver(spark, capsys):
+    newest = spark.createDataFrame([(h, a, 1, 0) for h in range(4) for a in range(4) if h != a],
+                                   "home_team_id bigint, away_team_id bigint, home_goals int, away_goals int")
+
+    def pin(rows):
+        rows.explain()
+        return pinned(rows)
+
+    strength.team_strength(newest, (1.0, 0.5), pin).explain()
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "Broadcast" not in plans
+
+
 def test_large_goal_means_keep_their_chances(spark):
     row = spark.range(1).select(strength.outcome_chances(F.lit(14.0), F.lit(2.5)).alias("p")).first().p
     assert row.win + row.draw + row.loss == pytest.approx(1)

@@ -36,7 +36,8 @@ def team_strength(games: DataFrame, means: tuple[float, float], pin: Callable[[D
     scored against the same defences, and the other way round; ``prior`` goals
     are added to both. Starting from equal teams, attacks and defences are
     worked out from each other until no rating moves. Games are summed by pair
-    of teams first, so a step costs the number of pairings.
+    of teams first, so a step costs the number of pairings. All joins shuffle
+    by team: with so many of them, even small broadcasts would add up.
     """
     home, away = means
 
@@ -53,9 +54,9 @@ def team_strength(games: DataFrame, means: tuple[float, float], pin: Callable[[D
 
     def rated(by: DataFrame, against: str, weight: str, goals: str, name: str) -> DataFrame:
         """Ratings ``name`` of all teams, given the opponents' ratings ``against``."""
-        faced = pairs.join(by.select(F.col("team_id").alias("opponent"), F.col(against).alias("_rating")), "opponent") \
+        faced = pairs.join(by.select(F.col("team_id").alias("opponent"), F.col(against).alias("_rating")).hint("shuffle_hash"), "opponent") \
             .groupBy("team_id").agg(F.sum(F.col(weight) * F.col("_rating")).alias("_expected"))
-        return totals.join(faced, "team_id").select(
+        return totals.join(faced.hint("shuffle_hash"), "team_id").select(
             "team_id", ((F.col(goals) + prior) / (F.col("_expected") + prior)).alias(name))
 
     ratings = totals.select("team_id", F.lit(1.0).alias("attack"), F.lit(1.0).alias("defence"))
@@ -67,13 +68,13 @@ def team_strength(games: DataFrame, means: tuple[float, float], pin: Callable[[D
         for _ in range(STEPS):
             defence = rated(attack, "attack", "c", "conceded", "defence")
             attack = rated(defence, "defence", "s", "scored", "attack")
-        after = pin(attack.join(defence, "team_id"))
+        after = pin(attack.join(defence.hint("shuffle_hash"), "team_id"))
         change = F.max(F.greatest(*[F.abs(F.col(c) / F.col(f"_{c}") - 1) for c in ("attack", "defence")]))
         before = ratings.select("team_id", *[F.col(c).alias(f"_{c}") for c in ("attack", "defence")])
-        found = after.join(before, "team_id").agg(change, F.sum("attack"), F.sum("defence")).first()
+        found = after.join(before.hint("shuffle_hash"), "team_id").agg(change, F.sum("attack"), F.sum("defence")).first()
         moved, scale = (found[0], (found[1] / found[2]) ** 0.5) if found[0] is not None else (0.0, 1.0)
         ratings = after
-    return totals.select("team_id", "matches").join(ratings, "team_id")
+    return totals.select("team_id", "matches").join(ratings.hint("shuffle_hash"), "team_id")
 
 
 def outcome_chances(home_mean: Column, away_mean: Column) -> Column:
@@ -102,7 +103,7 @@ def open_fixture_chances(newest: DataFrame, ratings: DataFrame, means: tuple[flo
     for side in ("home", "away"):
         own = ratings.select(F.col("team_id").alias(f"{side}_team_id"), F.col("attack").alias(f"{side}_attack"),
                              F.col("defence").alias(f"{side}_defence"))
-        fixtures = fixtures.join(own, f"{side}_team_id", "left").fillna(1.0, [f"{side}_attack", f"{side}_defence"])
+        fixtures = fixtures.join(own.hint("shuffle_hash"), f"{side}_team_id", "left").fillna(1.0, [f"{side}_attack", f"{side}_defence"])
     return fixtures.withColumn("home_mean", means[0] * F.col("home_attack") * F.col("away_defence")) \
         .withColumn("away_mean", means[1] * F.col("away_attack") * F.col("home_defence")) \
         .select("fixture_id", "league_id", "season", "home_team_id", "away_team_id",
