@@ -7,7 +7,7 @@ from math import exp, factorial
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import strength, tracking
+from touchline.operators import candidates, strength, tracking
 from touchline.session import pinned
 
 LISTING = ("fixture_id bigint, requested_at timestamp_ntz, call_id bigint, position int, kickoff timestamp_ntz, status string, "
@@ -126,3 +126,12 @@ def test_large_goal_means_keep_their_chances(spark):
     row = spark.range(1).select(strength.outcome_chances(F.lit(14.0), F.lit(2.5)).alias("p")).first().p
     assert row.win + row.draw + row.loss == pytest.approx(1)
     assert row.loss == pytest.approx(sum(poisson(14, i) * poisson(2.5, j) for j in range(60) for i in range(j)), abs=1e-9)
+
+
+def test_new_teams_are_found_without_sending_the_stored_ones_through_the_driver(spark, capsys):
+    fixtures = spark.createDataFrame([(1, 0, 5, "Five", 6, "Six")], "call_id bigint, position int, home_team_id bigint, "
+                                                                    "home_team string, away_team_id bigint, away_team string")
+    new = candidates.new_teams(fixtures, spark.createDataFrame([(6, "Six")], "team_id bigint, team_name string"))
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in new.collect()] == [(5, "Five")]

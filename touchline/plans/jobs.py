@@ -342,7 +342,7 @@ def team_strength(spark: SparkSession, source_dir: str, prior: float = strength.
     listings, names = _season_inputs(spark, source_dir)
     games = strength.scored_games(_newest_fixtures(listings))
     ratings = strength.team_strength(games, strength.goal_means(games) or (0.0, 0.0), pinned, prior)
-    return ratings.join(names, "team_id", "left").select("team_id", "team_name", "matches", "attack", "defence")
+    return ratings.join(names.hint("merge"), "team_id", "left").select("team_id", "team_name", "matches", "attack", "defence")
 
 
 def season_forecast(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
