@@ -5,11 +5,14 @@ import json
 
 import pytest
 from conftest import as_multiset
+from pyspark.sql import functions as F
+
 from touchline import schema
-from touchline.operators import quality
+from touchline.operators import dated, quality
 from touchline.plans.load import Store
 from touchline.plans.marts import build_models
-from touchline.session import join_path, new_work_dir
+from touchline.session import join_path, new_work_dir, pinned
+from touchline.sources.tables import Tables
 from touchline.streaming import refresh
 
 DAYS = [dt.datetime(2024, 5, day, 8) for day in (1, 2, 4)]
@@ -90,3 +93,13 @@ def test_a_batch_stopped_between_its_steps_is_finished_by_its_replay(spark, tabl
         as_multiset(refresh.mart_on(spark, refreshed, "team_stats").collect())
     assert as_multiset(refresh.check_reports(spark, work).collect()) == \
         as_multiset(refresh.check_reports(spark, refreshed).collect())
+
+
+def test_match_details_are_dated_without_sending_tables_through_the_driver(spark, tables, capsys):
+    stored = Tables(spark, tables)
+    teams, matches, stats = (rows.withColumn("added_on", F.lit(DAYS[0].date()))
+                             for rows in (stored.teams, stored.matches, stored.match_stats))
+    results = pinned(dated.match_results_by_date(matches, teams, stats))
+    dated.match_details_by_date(results, matches, stats).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

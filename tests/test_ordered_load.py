@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from touchline import schema
 from touchline.operators import feeds
+from touchline.operators.ordered_load import LoadInput, ordered_load
 from touchline.plans import handoff, load
-from touchline.session import new_work_dir
+from touchline.session import new_work_dir, pinned
 from touchline.sources.tables import Tables
 
 
@@ -370,3 +371,20 @@ def test_recovered_rows_are_stored_and_others_quarantined(spark):
     assert {(r.match_id, r.added_by) for r in store.table("matches").collect()} == {(200, 1), (204, 4)}
     assert [(r.match_id, r.team_id, r.added_by) for r in store.table("match_stats").collect()] == [(200, 10, 5)]
     assert store.table("quarantine").count() == sum(map(bool, rows.values()))
+
+
+def explained_pin(rows):
+    rows.explain()
+    return pinned(rows)
+
+
+def test_load_steps_send_no_table_through_the_driver(spark, built_dir, capsys):
+    t = Tables(spark, built_dir)
+    fixtures, stats = (pinned(rows.where("call_id < 3").withColumn("unit", F.col("call_id")))
+                       for rows in (feeds.fixture_listings(t.fixture_calls), feeds.typed_stat_rows(t.stat_calls)))
+    units = spark.createDataFrame([(1,), (2,)], "unit bigint")
+    capsys.readouterr()
+    found = ordered_load(LoadInput(units, fixtures, stats, t.teams, t.matches, t.match_stats), explained_pin)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert all(r.accepted for r in found.accepted.collect()) and found.stats_added.count() == 2

@@ -44,7 +44,7 @@ def match_results_by_date(matches: DataFrame, teams: DataFrame, match_stats: Dat
     """
     collected = with_since(match_stats.select("match_id", "added_on")).groupBy("match_id").agg(F.min("since").alias("stats_on"))
     rows = with_since(matches.where(F.col("status") == schema.FINISHED)).withColumn("match_date", F.col("kickoff").cast("date")) \
-        .join(collected, "match_id", "left")
+        .join(collected.hint("merge"), "match_id", "left")
     for side in ("home", "away"):
         names = with_since(teams).select(F.col("team_id").alias(f"{side}_team_id"), F.col("team_name").alias(f"_{side}"),
                                      F.col("since").alias(f"{side}_on"))
@@ -66,13 +66,13 @@ def match_details_by_date(results: DataFrame, matches: DataFrame, match_stats: D
     ids = matches.where(F.col("status") == schema.FINISHED).select("match_id", "home_team_id", "away_team_id")
     rows = with_since(match_stats).select("match_id", "team_id", "since", F.struct(*DETAIL_METRICS).alias("_row"))
     own = {side: F.col("team_id") == F.col(f"{side}_team_id") for side in ("home", "away")}
-    sides = ids.join(rows, "match_id").groupBy("match_id").agg(
+    sides = ids.join(rows.hint("merge"), "match_id").groupBy("match_id").agg(
         *[F.max(F.when(is_own, F.col("_row"))).alias(f"_{side}") for side, is_own in own.items()],
         *[F.min(F.when(is_own, F.col("since"))).alias(f"_{side}_on") for side, is_own in own.items()]) \
         .where("_home is not null and _away is not null")
     metrics = [F.col(f"_{side}")[m].alias(f"{side}_{m}") for side in own for m in DETAIL_METRICS]
     columns = [c for c in MATCH_DETAILS_COLUMNS if c in results.columns]
-    return results.join(sides, "match_id") \
+    return results.join(sides.hint("merge"), "match_id") \
         .withColumn("since", F.greatest("since", "_home_on", "_away_on")) \
         .where(F.col("until").isNull() | (F.col("until") > F.col("since"))) \
         .select(*columns, *metrics, "since", "until").select(*MATCH_DETAILS_COLUMNS, "since", "until")

@@ -52,7 +52,7 @@ def _with_dates(store: Store, name: str, landed: DataFrame) -> DataFrame:
     """A stored table with ``added_on``: when the call that added the row landed, NULL if before this batch."""
     rows = store.table(name)
     base = rows.where(F.col("added_by").isNull()).withColumn("added_on", F.lit(None).cast("date"))
-    return base.unionByName(rows.where(F.col("added_by").isNotNull()).join(landed, "added_by", "left"))
+    return base.unionByName(rows.where(F.col("added_by").isNotNull()).join(landed.hint("merge"), "added_by", "left"))
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, store: Store, work_dir: str) -> None:
