@@ -388,3 +388,16 @@ def test_load_steps_send_no_table_through_the_driver(spark, built_dir, capsys):
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
     assert all(r.accepted for r in found.accepted.collect()) and found.stats_added.count() == 2
+
+
+def test_history_dates_rows_without_sending_calls_through_the_driver(spark, built_dir, capsys, monkeypatch):
+    history = load.seasons.team_stats_history
+
+    def explained(match_stats, teams):
+        match_stats.explain()
+        return history(match_stats, teams)
+
+    monkeypatch.setattr(load.seasons, "team_stats_history", explained)
+    load.team_stats_history(spark, built_dir)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [added_by" in plan and "BroadcastHashJoin [added_by" not in plan
