@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline import schema
-from touchline.operators import feeds
+from touchline.operators import feeds, recovery
 from touchline.operators.ordered_load import LoadInput, ordered_load
 from touchline.plans import handoff, load
 from touchline.session import new_work_dir, pinned
@@ -390,6 +390,16 @@ def test_load_steps_send_no_table_through_the_driver(spark, built_dir, capsys):
     assert all(r.accepted for r in found.accepted.collect()) and found.stats_added.count() == 2
 
 
+def test_recovery_sends_no_table_through_the_driver(spark, built_dir, capsys):
+    t = Tables(spark, built_dir)
+    fixtures, stats = (pinned(rows.where("call_id in (3, 4)"))
+                       for rows in (feeds.fixture_listings(t.fixture_calls), feeds.typed_stat_rows(t.stat_calls)))
+    capsys.readouterr()
+    recovery.recover_rows(fixtures, stats, t.teams, t.matches, t.match_stats, explained_pin)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_history_dates_rows_without_sending_calls_through_the_driver(spark, built_dir, capsys, monkeypatch):
     history = load.seasons.team_stats_history
 
