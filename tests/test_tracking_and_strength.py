@@ -135,3 +135,12 @@ def test_new_teams_are_found_without_sending_the_stored_ones_through_the_driver(
     new.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [tuple(r) for r in new.collect()] == [(5, "Five")]
+
+
+def test_gaps_are_found_without_sending_tables_through_the_driver(spark, capsys):
+    kinds = ["match_id bigint, answered_on date", "match_id bigint, status string, home_team_id bigint, away_team_id bigint",
+             "match_id bigint, team_id bigint"]
+    tracking.match_gap_report(spark.createDataFrame([listing(1, 1, 1, "FT", (1, 0))], LISTING),
+                              *[spark.createDataFrame([], kind) for kind in kinds]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -40,13 +40,13 @@ def match_gap_report(listings: DataFrame, answers: DataFrame, matches: DataFrame
     finished = newest_listings(listings, ["league_id", F.col("request_season").alias("season"), "status"]) \
         .where(F.col("status") == schema.FINISHED).select(F.col("fixture_id").alias("match_id"), "league_id", "season")
     stored = matches.select("match_id", F.col("status").alias("stored_status"), "home_team_id", "away_team_id")
-    sides = stored.join(match_stats.select("match_id", "team_id"), "match_id").groupBy("match_id").agg(
+    sides = stored.join(match_stats.select("match_id", "team_id").hint("merge"), "match_id").groupBy("match_id").agg(
         *[F.bool_or(F.col("team_id") == F.col(f"{side}_team_id")).alias(side) for side in ("home", "away")])
     reasons = F.when(~F.coalesce("stored", F.lit(False)), F.array(F.lit("not_stored"))).otherwise(F.array_compact(F.array(
         F.when(~F.col("stored_status").eqNullSafe(F.lit(schema.FINISHED)), F.lit("stored_unfinished")),
         *[F.when(~F.coalesce(side, F.lit(False)), F.lit(f"no_{side}_statistics")) for side in ("home", "away")])))
-    return finished.join(stored.withColumn("stored", F.lit(True)), "match_id", "left").join(sides, "match_id", "left") \
-        .join(answers, "match_id", "left") \
+    return finished.join(stored.withColumn("stored", F.lit(True)).hint("merge"), "match_id", "left") \
+        .join(sides.hint("merge"), "match_id", "left").join(answers.hint("merge"), "match_id", "left") \
         .select("match_id", "league_id", "season", reasons.alias("reasons"), F.col("answered_on").isNotNull().alias("answered")) \
         .where(F.size("reasons") > 0)
 
