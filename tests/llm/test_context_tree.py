@@ -98,3 +98,14 @@ def test_long_texts_are_scored_in_pieces(monkeypatch):
     pieces = context_tree._score_block(docs, values).to_pydict()
     assert pieces["score"] == pytest.approx(whole["score"]) and pieces["n_known"] == whole["n_known"]
     assert pieces["word_score"] == pytest.approx(whole["word_score"])
+
+
+def test_documents_are_compressed_for_the_shuffle(monkeypatch):
+    monkeypatch.setattr(context_tree, "PIECE", 50_000)
+    draw = np.random.default_rng(1)
+    texts = ["".join(map(chr, draw.choice([*range(97, 113)], 2000))) for _ in range(100)] + [""]
+    docs = pa.record_batch({"id": range(101), "text": texts, "trained": [True, *[False] * 100], "block": [5] * 40 + [7] * 61})
+    packed = pa.Table.from_batches(context_tree._packed(iter([docs, docs.slice(0, 0)])))
+    assert packed["block"].to_pylist() == [5, 5, 7, 7, 7, 7]
+    assert context_tree._unpacked(packed).to_pylist() == docs.to_pylist()
+    assert packed.nbytes < 0.6 * sum(map(len, texts))

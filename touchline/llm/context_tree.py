@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -265,6 +265,31 @@ def learn(counts: DataFrame) -> DataFrame:
         .applyInArrow(_window_values, "window bigint, value float")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents compressed together, about ``PIECE`` bytes of one block in a row: they shuffle at two thirds the size."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        sizes = np.array([len(t.as_buffer()) for t in batch.column("text").cast(pa.binary())], np.int64)
+        pieces = np.cumsum(sizes) // PIECE
+        new = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(pieces) != 0)) + 1
+        for start, end in pairwise([0, *new.tolist(), batch.num_rows]):
+            if end > start:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                    stream.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays([pa.array(blocks[start:start + 1]), pa.array([sink.getvalue().to_pybytes()])],
+                                                 ["block", "documents"])
+
+
+def _unpacked(packed: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(row.as_buffer()).read_all() for row in packed["documents"])
+
+
+def _score_packed(packed: pa.Table, values: pa.Table) -> pa.Table:
+    return _score_block(_unpacked(packed), values)
+
+
 def _score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
     """Model and word scores of a block's documents.
 
@@ -272,7 +297,8 @@ def _score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
     """
     words, held = values.filter(values["word"].is_valid()), values.filter(values["window"].is_valid())
     own: Counter = Counter()
-    for batch in docs.filter(docs["trained"]).to_batches(max_chunksize=SCORED_TEXTS):
+    for batch in docs.to_batches(max_chunksize=SCORED_TEXTS):
+        batch = batch.filter(batch["trained"])
         own[END_WORD] += batch.num_rows
         for text in _texts(batch.column("text")):
             for some in _words(text):
@@ -339,8 +365,9 @@ def score_texts(documents: DataFrame, trained: Column, id_col: str = "doc_id", t
         .unionByName(words.select("block", "word").join(totals.where("blocks > 1"), "word").select(
             "block", F.lit(None).cast("bigint").alias("window"), "word", F.log10(F.col("n") + 1.0).alias("value")))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
-        _score_block, f"id {kind}, n_tokens bigint, n_known bigint, word_score double, score double, bits_per_byte double")
+    packed = rows.mapInArrow(_packed, "block bigint, documents binary")
+    scored = packed.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
+        _score_packed, f"id {kind}, n_tokens bigint, n_known bigint, word_score double, score double, bits_per_byte double")
     per_token = float(np.log10(size + kinds + 1))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(size).cast("bigint").alias("train_tokens"),
                          (F.col("word_score") - F.col("n_tokens") * per_token).alias("base_score"), "score", "bits_per_byte")
