@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LEVEL = 3
+LEVELS = 3, 6  # the second finds more matches, for texts on which the first leaves a narrow margin
 BLOCK_CHARS = 2000
 MIN_MARGIN = 0.02  # relative size by which the winner must beat the runner-up
 
@@ -59,25 +59,30 @@ class CompressionClassifier:
     """Chooses the dictionary under which a text becomes smallest."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self.coders = {}
-        for lang, content in dictionaries.items():
-            data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=LEVEL)
-            self.coders[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False,
-                                                         write_checksum=False, write_dict_id=False)
+        self.coders = [{lang: self._coder(content, level) for lang, content in dictionaries.items()} for level in LEVELS]
+
+    @staticmethod
+    def _coder(content: bytes, level: int) -> zstandard.ZstdCompressor:
+        data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        data.precompute_compress(level=level)
+        return zstandard.ZstdCompressor(level=level, dict_data=data, write_content_size=False, write_checksum=False,
+                                        write_dict_id=False)
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the margin was wide enough to accept it."""
-        if not text or not self.coders or not any(map(str.isalpha, text)):
+        if not text or not self.coders[0] or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         text = text.lower()
         blocks = [text[i:i + BLOCK_CHARS].encode() for i in range(0, len(text), BLOCK_CHARS)]
-        # A stable sort: texts too short to tell apart fall to the language learned first, the most frequent.
-        sizes = sorted(((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in self.coders.items()),
-                       key=lambda s: s[0])
-        if len(sizes) == 1:
-            return sizes[0][1], 1.0, True
-        margin = 1 - sizes[0][0] / sizes[1][0]
+        for coders in self.coders:
+            # A stable sort: texts too short to tell apart fall to the language learned first, the most frequent.
+            sizes = sorted(((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders.items()),
+                           key=lambda s: s[0])
+            if len(sizes) == 1:
+                return sizes[0][1], 1.0, True
+            margin = 1 - sizes[0][0] / sizes[1][0]
+            if margin >= MIN_MARGIN:
+                break
         return sizes[0][1], min(1.0, margin / (margin + MIN_MARGIN)), margin >= MIN_MARGIN
 
 
